@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marmot.operators import reports
+from marmot.operators import reports, sketches
 from marmot.sources.tables import read_table
 
 COUNTRY_CODE = 5
@@ -118,6 +118,16 @@ def union_tagged_records(spark: SparkSession, base_dir: str) -> DataFrame:
                                         _purchases(spark, base_dir))
 
 
+def approx_buyers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.buyers_by_country(_accounts(spark, base_dir),
+                                             _purchases(spark, base_dir))
+
+
+def approx_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_total_quantiles(_accounts(spark, base_dir),
+                                           _purchases(spark, base_dir))
+
+
 # Plain-SQL statements of the same reports.  Copies of a purchase are equal
 # rows, so DISTINCT removes them.
 _P = "WITH p AS (SELECT DISTINCT * FROM purchases) "
