@@ -1,18 +1,25 @@
 """Seeded k-means (Lloyd's algorithm) on DataFrames.
 
 The k centres are the only state that crosses the driver: k rows per round,
-bounded by the parameter k.  Each round labels every point with its nearest
-centre through a built-in expression (``array_min`` over per-centre
-(squared distance, cluster_id) structs, so ties go to the smaller cluster
-id), without a join and without moving points between tasks; then one
-grouped aggregate, partially combined before the shuffle, yields the k sums.
-Sums of integer coordinates are exact, so the result does not depend on how
-the points are partitioned.
+bounded by the parameter k.  Labelling a point is a built-in expression
+(``array_min`` over per-centre (squared distance, cluster_id) structs, so
+ties go to the smaller cluster id), without a join and without moving points
+between tasks.  Sums of integer coordinates are exact, so the result does
+not depend on how the points are partitioned.
+
+Inside the iteration the centres change every round; as literals they would
+make Spark generate and compile new code each round, which costs more than
+the round itself.  The rounds therefore compute each task's per-cluster
+partial sums with NumPy over Arrow batches (``mapInPandas``, at most k rows
+out per task) and add them up with one small grouped aggregate.
 """
 
 from __future__ import annotations
 
 import math
+
+import numpy as np
+import pandas as pd
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -74,6 +81,43 @@ def step(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
                     (F.col("_sy") / F.col("n")).alias("cy"), "n"))
 
 
+def _partial_sums(centers: Sequence[Center]):
+    ids = np.array([c[0] for c in centers], dtype=np.int32)
+    cxy = np.array([[c[1], c[2]] for c in centers], dtype=np.float64)
+
+    def per_task(batches):
+        sx = np.zeros(len(ids), dtype=np.int64)
+        sy = np.zeros(len(ids), dtype=np.int64)
+        n = np.zeros(len(ids), dtype=np.int64)
+        for pdf in batches:
+            x = pdf["x"].to_numpy(dtype=np.int64)
+            y = pdf["y"].to_numpy(dtype=np.int64)
+            dx = x.astype(np.float64)[:, None] - cxy[None, :, 0]
+            dy = y.astype(np.float64)[:, None] - cxy[None, :, 1]
+            nearest_idx = np.argmin(dx * dx + dy * dy, axis=1)
+            np.add.at(sx, nearest_idx, x)
+            np.add.at(sy, nearest_idx, y)
+            np.add.at(n, nearest_idx, 1)
+        keep = n > 0
+        yield pd.DataFrame({"cluster_id": ids[keep], "sx": sx[keep], "sy": sy[keep],
+                            "n": n[keep]})
+
+    return per_task
+
+
+def round_sums(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
+    """(cluster_id, sx, sy, n) of one Lloyd round over usable points.
+
+    Same assignment rule as ``assign`` (ties to the first, smallest id, as
+    the centres are sorted by id); exact integer sums.
+    """
+    ordered = sorted(centers)
+    return (points.select("x", "y")
+            .mapInPandas(_partial_sums(ordered), "cluster_id int, sx long, sy long, n long")
+            .groupBy("cluster_id")
+            .agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n")))
+
+
 def center_shift(old: DataFrame, new: DataFrame, tol: float) -> DataFrame:
     """(cluster_id, shift, converged, done) for clusters present in both tables.
 
@@ -104,8 +148,8 @@ def fit(points: DataFrame, seeds: Sequence[Center], max_iter: int, tol: float,
         centers = list(seeds)
         counts: dict[int, int] = {}
         for rounds in range(1, max_iter + 1):
-            rows = step(cached, centers).collect()
-            new = sorted((int(r["cluster_id"]), float(r["cx"]), float(r["cy"])) for r in rows)
+            rows = round_sums(cached, centers).collect()
+            new = sorted((int(r["cluster_id"]), r["sx"] / r["n"], r["sy"] / r["n"]) for r in rows)
             counts = {int(r["cluster_id"]): int(r["n"]) for r in rows}
             old = {c[0]: c for c in centers}
             moved = [_shift2(old[c[0]], c) for c in new]
