@@ -1,8 +1,9 @@
 """Hierarchies stored as parent links or as child lists.
 
 Two iterative algorithms, each a short loop of DataFrame joins whose every
-step is checkpointed to the shared folder (so a lost executor recomputes one
-step, not the whole history, and plans stay small):
+step is written as a table to the shared folder and read back (so a lost
+executor recomputes one step, not the whole history, plans stay small, and
+the next join is planned from the step's real size):
 
 * ``closure`` builds every (node, ancestor, level) row by path doubling.
   Round k joins each node's ancestor at distance 2^k to that ancestor's own
@@ -22,6 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marmot.session import fresh_path
+from marmot.sources.materialize import materialize
+
 MAX_ROUNDS = 64
 
 
@@ -29,6 +33,10 @@ class CycleError(ValueError):
     """The parent links contain a cycle."""
 
 
+def _stash(df: DataFrame, name: str) -> DataFrame:
+    return materialize(df, fresh_path(df.sparkSession, name))
+
+
 def links_from_table(tree_links: DataFrame) -> DataFrame:
     """Distinct (node_id, parent) rows of a parent-link table (copies dropped)."""
     return tree_links.select("node_id", "parent").distinct()
@@ -50,8 +58,8 @@ def edges_from_child_lists(tree_children: DataFrame) -> DataFrame:
 
 def closure(edges: DataFrame) -> DataFrame:
     """(node_id, ancestor, level) for every node and every ancestor above it."""
-    pieces = [edges.select("node_id", F.col("parent").alias("ancestor"),
-                           F.lit(1).alias("level")).checkpoint()]
+    pieces = [_stash(edges.select("node_id", F.col("parent").alias("ancestor"),
+                                  F.lit(1).alias("level")), "closure")]
     step = 1
     for _ in range(MAX_ROUNDS):
         known = pieces[0]
@@ -61,12 +69,14 @@ def closure(edges: DataFrame) -> DataFrame:
                 .select("node_id", F.col("ancestor").alias("_via")))
         above = known.select(F.col("node_id").alias("_via"), "ancestor",
                              F.col("level").alias("_above"))
-        fresh = (jump.join(above, "_via")
-                 .select("node_id", "ancestor", (F.col("_above") + step).alias("level"))
-                 .checkpoint())
-        if fresh.isEmpty():
+        fresh = _stash(jump.join(above, "_via")
+                       .select("node_id", "ancestor", (F.col("_above") + step).alias("level")),
+                       "closure")
+        rows, loops = fresh.agg(F.count(F.lit(1)), F.count_if(
+            F.col("node_id") == F.col("ancestor"))).first()
+        if rows == 0:
             return known
-        if not fresh.filter(F.col("node_id") == F.col("ancestor")).isEmpty():
+        if loops:
             raise CycleError("a node is its own ancestor")
         pieces.append(fresh)
         step *= 2
@@ -99,7 +109,8 @@ def depth_and_top(links: DataFrame) -> DataFrame:
         F.col("parent").isNull().alias("done"),
         F.when(F.col("parent").isNull(), F.col("node_id")).alias("top"),
         F.col("parent").isNull().alias("rooted"),
-    ).checkpoint()
+    )
+    state = _stash(state, "depth")
     for _ in range(MAX_ROUNDS):
         if state.filter(~F.col("done")).isEmpty():
             return state.select("node_id", "depth", "top", "rooted")
@@ -117,7 +128,7 @@ def depth_and_top(links: DataFrame) -> DataFrame:
             F.when(missing, F.lit(False)).when(F.col("t_done"), F.col("t_rooted"))
             .otherwise(F.lit(False)).alias("rooted"),
         )
-        state = state.filter(F.col("done")).unionByName(stepped).checkpoint()
+        state = _stash(state.filter(F.col("done")).unionByName(stepped), "depth")
     raise CycleError("parent links do not reach a top")
 
 

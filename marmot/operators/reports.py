@@ -115,7 +115,7 @@ def country_report(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per country: accounts, buying accounts, purchases, revenue and total range."""
     agg = per_customer(purchases)
     joined = accounts.select("cid", "country_code").join(agg, "cid", "left")
-    revenue = F.coalesce(F.sum("total"), zero_money())
+    revenue = F.coalesce(F.sum("total"), zero_money()).cast(MONEY_SUM)
     n_totals = F.sum("n_totals")
     return (
         joined.groupBy("country_code")
