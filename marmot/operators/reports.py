@@ -27,6 +27,15 @@ def distinct_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.dropDuplicates(["tid"])
 
 
+def known_buyer_purchases(purchases: DataFrame) -> DataFrame:
+    """Distinct purchases with a non-null cid.
+
+    Copies of a tid are identical, so they share their cid: dropping null
+    cids before de-duplication gives the same rows and shuffles fewer.
+    """
+    return distinct_purchases(purchases.filter(F.col("cid").isNotNull()))
+
+
 def per_customer(purchases: DataFrame) -> DataFrame:
     """Per non-null cid: purchase count, summed total and related statistics.
 
@@ -34,8 +43,7 @@ def per_customer(purchases: DataFrame) -> DataFrame:
     totals), min_total, max_total, min_items.
     """
     return (
-        distinct_purchases(purchases)
-        .filter(F.col("cid").isNotNull())
+        known_buyer_purchases(purchases)
         .groupBy("cid")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -217,7 +225,7 @@ def least_active_one(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def purchases_with_customer(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each distinct purchase with its buyer's account columns (inner match)."""
-    return (distinct_purchases(purchases)
+    return (known_buyer_purchases(purchases)
             .join(accounts.select("cid", "name", "age", "country_code", "salary"), "cid")
             .select("tid", "cid", "total", "num_items", "description", "ts",
                     "name", "age", "country_code", "salary"))
@@ -225,7 +233,7 @@ def purchases_with_customer(accounts: DataFrame, purchases: DataFrame) -> DataFr
 
 def purchases_with_country(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each distinct purchase whose buyer has an account, with its country code."""
-    return (distinct_purchases(purchases).select("tid", "cid", "total")
+    return (known_buyer_purchases(purchases).select("tid", "cid", "total")
             .join(accounts.select("cid", "country_code"), "cid")
             .select("tid", "cid", "total", "country_code"))
 
@@ -265,8 +273,7 @@ def customer_purchase_bags(purchases: DataFrame) -> DataFrame:
     """Nest each cid's distinct purchases into one tid-ordered list."""
     item = F.struct("tid", "total", "num_items", "ts")
     return (
-        distinct_purchases(purchases)
-        .filter(F.col("cid").isNotNull())
+        known_buyer_purchases(purchases)
         .groupBy("cid")
         .agg(F.sort_array(F.collect_list(item)).alias("purchases"))
         .select("cid", F.size("purchases").cast("bigint").alias("n"), "purchases")

@@ -34,7 +34,8 @@ def approx_total_quantiles(accounts: DataFrame, purchases: DataFrame,
 
     The rank error of each quantile is at most n / accuracy.
     """
-    totals = (distinct_purchases(purchases).filter(F.col("total").isNotNull())
+    totals = (distinct_purchases(purchases.filter(F.col("total").isNotNull()
+                                                  & F.col("cid").isNotNull()))
               .select("cid", "total")
               .join(accounts.select("cid", "country_code"), "cid"))
     q = F.percentile_approx("total", [0.5, 0.9], accuracy)
