@@ -126,7 +126,7 @@ def first_bio_by_org(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(q.text_postings(_docs(spark, base_dir)),
-                       fresh_path(spark, "text-postings"), cluster_by=("term",))
+                       fresh_path(spark, "text-postings"), cluster_by=("term", "_id"))
 
 
 def search_term(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,25 +191,26 @@ def bios_update_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     regex report, distinct organisations, unset death, pull a year's awards,
     positional award update, set-union copy, reports on ids, delete the
     inserted ids, count.  Reports are written beside the final collection;
-    each edit step is checkpointed so the lineage stays short.
+    the collection is stored after every few edits so the lineage stays short.
     """
     out = fresh_path(spark, "bios-replay")
     reports: dict[str, DataFrame] = {}
     docs = _docs(spark, base_dir)
     docs = u.rekey(docs, *REKEY)
-    docs = u.insert(docs, new_documents(spark, NEW_DOCS)).checkpoint()
+    docs = materialize(u.insert(docs, new_documents(spark, NEW_DOCS)), f"{out}/step-1")
     reports["award_after_year"] = q.award_after_year(docs, AWARD, AFTER_YEAR)
     reports["few_awards_or_contrib"] = q.few_awards_or_contrib(docs, FEW_AWARDS, CONTRIB)
     reports["find_bio_by_name"] = q.find_bio_by_name(docs, *PERSON)
     docs = u.push(docs, u.match_name(*PERSON), "contribs", PUSHED)
-    docs = u.set_string_array(docs, u.match_name(*COMMENTED), "comments", COMMENTS).checkpoint()
+    docs = materialize(u.set_string_array(docs, u.match_name(*COMMENTED), "comments", COMMENTS),
+                       f"{out}/step-2")
     reports["contrib_peers"] = q.contrib_peers(docs, ANCHOR_ID)
     reports["first_name_regex_sorted"] = q.first_name_regex_sorted(docs, NAME_PATTERN)
     reports["distinct_award_orgs"] = q.distinct_award_orgs(docs)
     docs = u.unset_field(docs, "death")
     docs = u.pull_awards_of_year(docs, DELETE_YEAR)
     docs = u.update_first_award(docs, FIRST_AWARD_BY, FIRST_AWARD_YEAR)
-    docs = u.add_to_set_from(docs, COPY_FROM, COPY_TO).checkpoint()
+    docs = materialize(u.add_to_set_from(docs, COPY_FROM, COPY_TO), f"{out}/step-3")
     reports["two_awards_in_year"] = q.two_awards_in_year(docs, YEAR_WITH_TWO, 2)
     reports["bio_with_max_id"] = q.bio_with_max_id(docs)
     reports["first_bio_by_org"] = q.first_bio_by_org(docs, ORG)
