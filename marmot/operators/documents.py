@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marmot.functions.text import terms
+from marmot.functions.text import terms, utc_date
 from marmot.operators.ranking import positions
 from marmot.sources.documents import id_key, id_order
 
@@ -53,7 +53,7 @@ def distinct_award_orgs(docs: DataFrame) -> DataFrame:
 
 def ids_by_birth_year(docs: DataFrame) -> DataFrame:
     """Ids per UTC birth year (-1 without birth), each list in id order."""
-    year = F.coalesce(F.year("birth"), F.lit(-1)).alias("year")
+    year = F.coalesce(F.year(utc_date("birth")), F.lit(-1)).alias("year")
     grouped = (docs.groupBy(year)
                .agg(F.sort_array(F.collect_list(id_key())).alias("_keys")))
     return grouped.select("year", F.size("_keys").cast("bigint").alias("n"),

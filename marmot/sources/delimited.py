@@ -24,6 +24,7 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "lineSep": "\n",
 }
 

@@ -32,3 +32,16 @@ def test_matches_sql(spark, request, folder, name, sql):
     base = request.getfixturevalue(folder)
     df = getattr(customers, name)(spark, base)
     assert_same(df, base, sql)
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark, sf001):
+    from marmot.plans import bios
+
+    before = sorted(customers.daily_revenue(spark, sf001).collect())
+    years = sorted(bios.ids_by_birth_year(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert sorted(customers.daily_revenue(spark, sf001).collect()) == before
+        assert sorted(bios.ids_by_birth_year(spark, sf001).collect()) == years
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
