@@ -27,12 +27,16 @@ def uniform_int(seed: int, field: str, lo: int, hi: int, *keys: Column) -> Colum
     return (F.lit(lo) + F.pmod(draw(seed, field, *keys), F.lit(hi - lo + 1))).cast("long")
 
 
-def letters(seed: int, field: str, length: Column, *keys: Column) -> Column:
-    """A string of ``length`` random lower-case letters a-z."""
-    idx = F.sequence(F.lit(0), length - 1)
-    chars = F.transform(idx, lambda i: F.char(F.lit(97) + F.pmod(
-        F.xxhash64(*keys, i, F.lit(seed), F.lit(field)), F.lit(26))))
-    return F.array_join(chars, "")
+def letters(seed: int, field: str, length: Column, max_len: int, *keys: Column) -> Column:
+    """A string of ``length`` (at most ``max_len``) random lower-case letters a-z.
+
+    One hash per position, written out as plain expressions so that the whole
+    string is generated inside compiled code without a per-row lambda.
+    """
+    chars = [F.char(F.lit(97) + F.pmod(F.xxhash64(*keys, F.lit(i), F.lit(seed), F.lit(field)),
+                                       F.lit(26)))
+             for i in range(max_len)]
+    return F.concat(*chars).substr(F.lit(1), length)
 
 
 def _ids(spark: SparkSession, start: int, end: int, partitions: int | None) -> DataFrame:
@@ -54,7 +58,7 @@ def gen_customers(spark: SparkSession, n: int, seed: int, schema: T.StructType |
     cid = F.col("id")
     total = uniform_int(seed, "name_len", 11, 20, cid)
     first_len = F.lit(1) + F.pmod(draw(seed, "first_len", cid), total - 1)
-    raw = letters(seed, "name", total.cast("int"), cid)
+    raw = letters(seed, "name", total.cast("int"), 20, cid)
     name = F.concat_ws(" ", F.initcap(raw.substr(F.lit(1), first_len.cast("int"))),
                        F.initcap(raw.substr((first_len + 1).cast("int"),
                                             (total - first_len).cast("int"))))
@@ -95,7 +99,7 @@ def gen_transactions(spark: SparkSession, customers: int, per_customer: int, see
         tid.alias("tid"), (F.pmod(pos, F.lit(customers)) + 1).alias("cid"),
         (cents.cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias("total"),
         uniform_int(seed, "items", 1, 10, tid).cast("int").alias("num_items"),
-        letters(seed, "description", desc_len, tid).alias("description"))
+        letters(seed, "description", desc_len, 50, tid).alias("description"))
     return _conform(df, schema)
 
 
@@ -135,8 +139,8 @@ def gen_brace_records(spark: SparkSession, n: int, files: int, seed: int,
         F.lit("female"))
     body = F.array(
         F.concat(F.lit("{ Customer ID: "), rid.cast("string"), F.lit(",")),
-        F.concat(F.lit("  Name: "), letters(seed, "name", F.lit(100), rid), F.lit(",")),
-        F.concat(F.lit("  Address: "), letters(seed, "address", F.lit(100), rid), F.lit(",")),
+        F.concat(F.lit("  Name: "), letters(seed, "name", F.lit(100), 100, rid), F.lit(",")),
+        F.concat(F.lit("  Address: "), letters(seed, "address", F.lit(100), 100, rid), F.lit(",")),
         F.concat(F.lit("  Salary: "), uniform_int(seed, "salary", 100, 1000, rid).cast("string"),
                  F.lit(",")),
         F.concat(F.lit("  Gender: "), gender),
