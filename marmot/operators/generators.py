@@ -1,6 +1,6 @@
 """Reproducible, parallel generators of test tables.
 
-Every value is a pure function of (row id, seed, field): a 64-bit xxhash
+Every value is a pure function of (row id, seed, field): a 64-bit hash
 reduced into the wanted range.  Rows therefore come out the same for any
 number of partitions or workers, and a different seed gives different
 values.  Generation starts from ``spark.range``, so it runs on all executors
@@ -9,8 +9,12 @@ and nothing passes through the driver.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import numpy as np
+import pyarrow as pa
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,16 +31,50 @@ def uniform_int(seed: int, field: str, lo: int, hi: int, *keys: Column) -> Colum
     return (F.lit(lo) + F.pmod(draw(seed, field, *keys), F.lit(hi - lo + 1))).cast("long")
 
 
-def letters(seed: int, field: str, length: Column, max_len: int, *keys: Column) -> Column:
-    """A string of ``length`` (at most ``max_len``) random lower-case letters a-z.
+def _mix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser on uint64 arrays (wrapping arithmetic)."""
+    x = x + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _stream_key(seed: int, field: str) -> int:
+    digest = hashlib.blake2b(f"{seed}:{field}".encode(), digest_size=8).digest()
+    return int.from_bytes(digest, "little")
 
-    One hash per position, written out as plain expressions so that the whole
-    string is generated inside compiled code without a per-row lambda.
+
+def with_letters(df: DataFrame, out: str, key: str, length: str, max_len: int, seed: int,
+                 field: str) -> DataFrame:
+    """Append column ``out``: ``length`` (at most ``max_len``) random letters a-z.
+
+    Letter i of the row with key k is SplitMix64(SplitMix64(k xor K) + i)
+    mod 26, with K derived from (seed, field): a pure function of the key, so
+    the text does not depend on partitioning.  Built-in string expressions
+    need one hash, one character and one concatenation per letter, which is
+    slow to compile and to run for 100-letter values; here NumPy fills a whole
+    Arrow batch at once and the strings are assembled from its buffers.
     """
-    chars = [F.char(F.lit(97) + F.pmod(F.xxhash64(*keys, F.lit(i), F.lit(seed), F.lit(field)),
-                                       F.lit(26)))
-             for i in range(max_len)]
-    return F.concat(*chars).substr(F.lit(1), length)
+    stream = np.uint64(_stream_key(seed, field))
+    offsets = np.arange(max_len, dtype=np.uint64)
+    positions = np.arange(max_len)
+    schema = T.StructType(df.schema.fields + [T.StructField(out, T.StringType())])
+
+    def per_batch(batches):
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False).astype(np.int64)
+            lens = batch.column(length).to_numpy(zero_copy_only=False).astype(np.int64)
+            with np.errstate(over="ignore"):
+                grid = _mix(_mix(keys.view(np.uint64) ^ stream)[:, None] + offsets[None, :])
+            codes = (grid % np.uint64(26) + np.uint64(97)).astype(np.uint8)
+            data = codes[positions[None, :] < lens[:, None]]
+            ends = np.zeros(len(lens) + 1, dtype=np.int32)
+            np.cumsum(lens, out=ends[1:])
+            text = pa.StringArray.from_buffers(len(lens), pa.py_buffer(ends),
+                                               pa.py_buffer(data.tobytes()))
+            yield batch.append_column(out, text)
+
+    return df.mapInArrow(per_batch, schema)
 
 
 def _ids(spark: SparkSession, start: int, end: int, partitions: int | None) -> DataFrame:
@@ -56,18 +94,19 @@ def gen_customers(spark: SparkSession, n: int, seed: int, schema: T.StructType |
                   partitions: int | None = None) -> DataFrame:
     """Customers 1..n: two capitalised words (11-20 letters), age, country, salary."""
     cid = F.col("id")
-    total = uniform_int(seed, "name_len", 11, 20, cid)
-    first_len = F.lit(1) + F.pmod(draw(seed, "first_len", cid), total - 1)
-    raw = letters(seed, "name", total.cast("int"), 20, cid)
-    name = F.concat_ws(" ", F.initcap(raw.substr(F.lit(1), first_len.cast("int"))),
-                       F.initcap(raw.substr((first_len + 1).cast("int"),
-                                            (total - first_len).cast("int"))))
-    cents = uniform_int(seed, "salary", 10_000, 1_000_000, cid)
-    df = _ids(spark, 1, n + 1, partitions).select(
-        cid.alias("cid"), name.alias("name"),
+    base = _ids(spark, 1, n + 1, partitions).select(
+        cid.alias("cid"),
+        uniform_int(seed, "name_len", 11, 20, cid).cast("int").alias("_total"),
         uniform_int(seed, "age", 10, 70, cid).cast("int").alias("age"),
         uniform_int(seed, "country", 1, 10, cid).cast("int").alias("country_code"),
-        (cents.cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("salary"))
+        (uniform_int(seed, "salary", 10_000, 1_000_000, cid).cast("decimal(12,0)") / 100)
+        .cast("decimal(10,2)").alias("salary"))
+    raw = with_letters(base, "_raw", "cid", "_total", 20, seed, "name")
+    first_len = (F.lit(1) + F.pmod(draw(seed, "first_len", F.col("cid")),
+                                   F.col("_total") - 1)).cast("int")
+    name = F.concat_ws(" ", F.initcap(F.col("_raw").substr(F.lit(1), first_len)),
+                       F.initcap(F.col("_raw").substr(first_len + 1, F.col("_total") - first_len)))
+    df = raw.select("cid", name.alias("name"), "age", "country_code", "salary")
     return _conform(df, schema)
 
 
@@ -94,12 +133,12 @@ def gen_transactions(spark: SparkSession, customers: int, per_customer: int, see
     tid = F.col("id")
     pos = F.pmod((tid - 1) * F.lit(a) + F.lit(b), F.lit(total_rows))
     cents = uniform_int(seed, "total", 1_000, 100_000, tid)
-    desc_len = uniform_int(seed, "desc_len", 20, 50, tid).cast("int")
-    df = _ids(spark, 1, total_rows + 1, partitions).select(
+    base = _ids(spark, 1, total_rows + 1, partitions).select(
         tid.alias("tid"), (F.pmod(pos, F.lit(customers)) + 1).alias("cid"),
         (cents.cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias("total"),
         uniform_int(seed, "items", 1, 10, tid).cast("int").alias("num_items"),
-        letters(seed, "description", desc_len, 50, tid).alias("description"))
+        uniform_int(seed, "desc_len", 20, 50, tid).cast("int").alias("_len"))
+    df = with_letters(base, "description", "tid", "_len", 50, seed, "description").drop("_len")
     return _conform(df, schema)
 
 
@@ -137,18 +176,23 @@ def gen_brace_records(spark: SparkSession, n: int, files: int, seed: int,
     rid = F.col("id")
     gender = F.when(uniform_int(seed, "gender", 0, 1, rid) == 0, F.lit("male")).otherwise(
         F.lit("female"))
+    base = _ids(spark, 1, n + 1, partitions).select(
+        rid.alias("rid"), gender.alias("gender"), F.lit(100).alias("_len"),
+        uniform_int(seed, "salary", 100, 1000, rid).alias("salary"))
+    texts = with_letters(with_letters(base, "name", "rid", "_len", 100, seed, "name"),
+                         "address", "rid", "_len", 100, seed, "address")
+    r = F.col("rid")
     body = F.array(
-        F.concat(F.lit("{ Customer ID: "), rid.cast("string"), F.lit(",")),
-        F.concat(F.lit("  Name: "), letters(seed, "name", F.lit(100), 100, rid), F.lit(",")),
-        F.concat(F.lit("  Address: "), letters(seed, "address", F.lit(100), 100, rid), F.lit(",")),
-        F.concat(F.lit("  Salary: "), uniform_int(seed, "salary", 100, 1000, rid).cast("string"),
-                 F.lit(",")),
-        F.concat(F.lit("  Gender: "), gender),
+        F.concat(F.lit("{ Customer ID: "), r.cast("string"), F.lit(",")),
+        F.concat(F.lit("  Name: "), F.col("name"), F.lit(",")),
+        F.concat(F.lit("  Address: "), F.col("address"), F.lit(",")),
+        F.concat(F.lit("  Salary: "), F.col("salary").cast("string"), F.lit(",")),
+        F.concat(F.lit("  Gender: "), F.col("gender")),
         F.lit("},"),
     )
-    per_file = F.floor((rid - 1) / F.lit(files))
-    df = (_ids(spark, 1, n + 1, partitions)
-          .select(F.format_string("part-%05d.txt", F.pmod(rid - 1, F.lit(files))).alias("file_name"),
+    per_file = F.floor((r - 1) / F.lit(files))
+    df = (texts
+          .select(F.format_string("part-%05d.txt", F.pmod(r - 1, F.lit(files))).alias("file_name"),
                   per_file.alias("_k"), F.posexplode(body).alias("_j", "line"))
           .select("file_name", (F.col("_k") * 6 + F.col("_j") + 1).cast("long").alias("line_no"),
                   "line"))
