@@ -52,6 +52,7 @@ RAW = ("_id string, name struct<first:string,last:string,aka:string>, title stri
 
 
 def _docs(spark):
+    # made-up documents for the test
     rows = [
         ("1", ("Ann", "Lee", None), None, None, None, ["C++", "Simula", "C++"],
          [("Prize", " 2001", "MI"), ("Prize", "2001", "MI "), ("Medal", "unknown", "MI")], None),

@@ -25,6 +25,7 @@ def test_matches_sql(spark, request, folder, name, sql):
 
 
 def test_name_cleaning_and_quarantine(spark):
+    # made-up account rows for the test
     rows = [(1, '  "Lee, Ann"\t', 30, 3, None), (2, "   ", 5, 3, None), (3, '""', None, 11, None),
             (4, 'Ann "A" Lee', 70, 10, Decimal("100.00"))]
     df = spark.createDataFrame(rows, "cid long, name string, age int, country_code int, "

@@ -46,6 +46,7 @@ def test_blocked_running_max_equals_window(spark, block):
 
 
 def test_brace_records_edge_cases(spark):
+    # made-up export lines for the test, including junk and an unterminated record
     lines = [
         "junk before",
         "{ Salary: 450,",          # keys in any order
