@@ -1,0 +1,28 @@
+"""Lookup joins that broadcast the small side only when its size is proven.
+
+A map-side lookup ships the dimension table to every task, so the fact table
+is never shuffled; that is only safe while the dimension fits in memory.
+``bounded_broadcast`` proves the bound with a capped count (it reads at most
+``max_rows + 1`` rows) and otherwise leaves the join to a shuffled join,
+where adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """dim marked for broadcast if it has at most max_rows rows, else dim as is."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join fact to dim on key, broadcasting dim when it is provably small."""
+    return fact.join(bounded_broadcast(dim, max_rows), key, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marmot.functions.text import trim_blanks
-from marmot.sources.tables import read_table
+from marmot.sources.tables import BIOS, read_table
 
 OID_PATTERN = r"^[0-9a-fA-F]{24}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -78,6 +78,15 @@ def load_bios(raw: DataFrame) -> DataFrame:
         "name", "title", "birth", "death", "contribs", awards.alias("awards"), "comments")
 
 
+def read_bios_json(spark: SparkSession, path: str) -> DataFrame:
+    """The loaded collection from JSON-lines documents read with the declared schema.
+
+    Years are read as text whatever their JSON type, so a numeric 2011 and a
+    string "2011" load alike.
+    """
+    return load_bios(spark.read.schema(BIOS).json(path))
+
+
 def read_bios(spark: SparkSession, base_dir: str) -> DataFrame:
     """The loaded collection of the ``bios`` table of a folder."""
     return load_bios(read_table(spark, base_dir, "bios"))

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marmot.functions.text import utc_date
 from marmot.operators.ingest import split_purchases
+from marmot.operators.words import word_count
 from marmot.sources.brace import brace_records
 
 BATCH = "batch_id"
@@ -37,6 +38,8 @@ LATE = "7 days"
 def _write_batch(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        if partition_by:
+            out = out.repartition(*partition_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, BATCH).parquet(path))
     return write
@@ -66,8 +69,6 @@ def unique_purchases(purchases: DataFrame, late: str = LATE) -> DataFrame:
 def word_count_stream(lines: DataFrame, out: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keep (word, n) current while text lines arrive."""
-    from marmot.operators.words import word_count
-
     return _start(word_count(lines), _write_batch(out), checkpoint, "update", available_now)
 
 

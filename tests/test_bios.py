@@ -123,3 +123,28 @@ def test_replay_runs(spark, sf0001):
     final = bios.bios_update_replay(spark, sf0001)
     assert "death" not in final.columns
     assert final.filter(F.col("_id").isin("999999999991", "999999999992")).count() == 0
+
+
+def test_json_documents_load_like_parquet(spark, sf0001, scratch):
+    import os
+
+    from marmot.sources.documents import read_bios, read_bios_json
+
+    path = os.path.join(scratch, "bios-json")
+    spark.read.parquet(f"{sf0001}/bios.parquet").write.json(path)
+    assert sorted(read_bios_json(spark, path).collect()) == sorted(
+        read_bios(spark, sf0001).collect())
+
+
+def test_numeric_json_year_reads_as_text(spark, scratch):
+    import os
+
+    from marmot.sources.documents import read_bios_json
+
+    path = os.path.join(scratch, "one.json")
+    with open(path, "w") as f:
+        # made-up document for the test
+        f.write('{"_id": "1", "awards": [{"award": "A", "year": 2011, "by": "X"}, '
+                '{"award": "B", "year": " 2001", "by": "Y"}]}\n')
+    row = read_bios_json(spark, path).first()
+    assert [a["year"] for a in row["awards"]] == [2011, 2001]
