@@ -69,8 +69,18 @@ def split_purchases(purchases: DataFrame) -> Split:
 
 def write_split(split: Split, clean_path: str, quarantine_path: str,
                 partition_by: tuple[str, ...] = ()) -> None:
-    """Write both tables, replacing earlier runs."""
-    writer = split.clean.write.mode("overwrite")
+    """Write both tables, replacing earlier runs.
+
+    With partition columns, rows are first range-partitioned on them (and on
+    the first other column, so one busy partition value is still spread over
+    several tasks): each task then writes files for only a few partition
+    values instead of one small file for every value it happens to hold.
+    """
+    clean = split.clean
+    if partition_by:
+        spread = [c for c in clean.columns if c not in partition_by][:1]
+        clean = clean.repartitionByRange(*partition_by, *spread)
+    writer = clean.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(clean_path)
