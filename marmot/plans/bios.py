@@ -1,9 +1,18 @@
 """Document-collection jobs over the ``bios`` table of a folder.
 
 Every job starts from the loaded collection (integer award years, id kind and
-numeric id).  Edits return the whole collection after the change; the jobs
-that must persist their result write it below the session's shared folder
-and return the stored table.
+numeric id; ``bios_load`` stores it).  Reports: award_counts,
+award_org_year_counts, distinct_award_orgs, ids_by_birth_year, bio_id_range,
+bio_count, bio_with_max_id, contrib_popularity, find_bio_by_name,
+bios_with_contrib, award_after_year(_any), few_awards_or_contrib,
+first_name_regex_sorted, two_awards_in_year, contrib_peers, first_bio_by_org.
+Search: text_postings (stored index), search_term, search_phrase,
+text_search_union.  Edits return the whole collection after the change:
+bios_insert, bio_rekey, contrib_push, set_comments, unset_death,
+delete_bios_with_award_year, pull_awards_of_year, update_first_award,
+copy_contribs, delete_bios_by_ids, and bios_update_replay for the whole
+sequence.  Jobs that must persist their result write it below the session's
+shared folder and return the stored table.
 """
 
 from __future__ import annotations

@@ -1,9 +1,31 @@
 """Customer and purchase report jobs over a folder of tables.
 
 Each job takes (spark, base_dir), reads ``accounts`` and ``purchases`` from
-that folder and returns the report as a DataFrame.  The SQL constants state
-the same reports in plain SQL over tables named ``accounts`` and
-``purchases``; tests run them on DuckDB and compare.
+that folder and returns the report as a DataFrame.  Copies of a purchase
+(equal tid) always count once.
+
+* customer_totals — per buyer cid: purchases and exact summed total.
+* customer_summary — accounts with purchases: name, salary, count, total, fewest items.
+* customer_summary_full — the same over account cids and purchase cids alike.
+* customers_in_country_range / customers_in_country — account filters by country.
+* country_customer_counts — buying customers of one country with their counts.
+* customers_per_country — accounts per country, numbered by ascending count.
+* country_report — per country: accounts, buyers, purchases, revenue, total range, mean.
+* country_customer_spread / country_purchase_range — per country buyers or
+  purchases with smallest and largest total.
+* top_customers_by_revenue — the ten biggest spenders.
+* daily_revenue — per UTC day: purchases, buyers, revenue.
+* least_active_customers / least_active_one / least_active_names — fewest
+  purchases by customer (all ties, or one), or by looked-up name.
+* purchases_with_customer / purchases_with_country / purchases_with_name_default —
+  purchases enriched from the account table.
+* customer_purchase_bags — each buyer's purchases nested in one list.
+* union_tagged_records — customers and purchases stacked with a tag.
+* approx_buyers_by_country / approx_total_quantiles — buyers per country and
+  median and 90th percentile of totals per country.
+
+The SQL constants state the same reports in plain SQL over tables named
+``accounts`` and ``purchases``; tests run them on DuckDB and compare.
 """
 
 from __future__ import annotations

@@ -1,5 +1,10 @@
 """Ingest and export jobs over ``accounts`` and ``purchases`` of a folder.
 
+* ingest_accounts — clean names, quarantine out-of-range rows, store the rest.
+* ingest_purchases — drop copies, quarantine invalid rows, store the rest by
+  UTC sale date.
+* export_purchases_delimited — tab-separated part files, read back exactly.
+
 Outputs go below the session's shared folder; each job returns its clean
 table as stored.
 """

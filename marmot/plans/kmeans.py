@@ -1,4 +1,14 @@
-"""K-means jobs over ``geo_points`` and the seed table ``init_centers``."""
+"""K-means jobs over ``geo_points`` and the seed table ``init_centers``.
+
+* kmeans_assign / kmeans_step / kmeans_center_shift — one labelling, one
+  Lloyd round, and how far each seed moved in that round.
+* kmeans_fit — rounds until every centre moves at most 1.0 (at most 51).
+* kmeans_label — at most 6 rounds (squared shift below 0.01), then every
+  point stored with its final centre.
+* kmeans_cost — within-cluster squared distance before and after the fit.
+* cluster_profile — size, mean distance and bounding box per final cluster.
+* kmeans_unseeded — 20 clusters started by Spark ML's k-means||.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,14 @@
 """Hierarchy jobs over ``tree_links`` (parent links) and ``tree_children``
-(child lists) of a folder."""
+(child lists) of a folder.
+
+* tree_ancestors — every node's ancestors with their level.
+* tree_height — levels of each rooted tree.
+* tree_node_depth — every node's depth, top of its chain and whether it is rooted.
+* tree_children_from_links — parent links turned into sorted child lists.
+* tree_parent_of / tree_descendants / tree_siblings / subtree_sizes — parents,
+  all descendants with depth, siblings, and descendant counts and heights of
+  a child-list forest.
+"""
 
 from __future__ import annotations
 
