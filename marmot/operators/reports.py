@@ -188,15 +188,21 @@ def top_customers_by_revenue(accounts: DataFrame, purchases: DataFrame,
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
-    """Per UTC sale day: purchases, distinct buyers and exact revenue."""
-    return (
+    """Per UTC sale day: purchases, distinct buyers and exact revenue.
+
+    Two grouped aggregates instead of a distinct count: per (day, buyer)
+    first, which partial aggregation shrinks inside each task, then per day,
+    where every non-null buyer group counts as one buyer.
+    """
+    per_buyer = (
         distinct_purchases(purchases)
-        .groupBy(utc_date("ts").alias("sale_date"))
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.countDistinct("cid").alias("buyers"),
-            F.coalesce(F.sum("total"), zero_money()).alias("revenue"),
-        )
+        .groupBy(utc_date("ts").alias("sale_date"), "cid")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("revenue"))
+    )
+    return per_buyer.groupBy("sale_date").agg(
+        F.sum("n").alias("n"),
+        F.count("cid").alias("buyers"),
+        F.coalesce(F.sum("revenue"), zero_money()).cast(MONEY_SUM).alias("revenue"),
     )
 
 
