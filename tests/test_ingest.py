@@ -52,3 +52,17 @@ def test_delimited_round_trip_with_awkward_text(spark, scratch):
     assert len(glob.glob(os.path.join(out, "part-*"))) == 2
     back = read_delimited(spark, out, df.schema, sep="\t")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_read_delimited_drops_malformed_lines(spark, scratch):
+    from pyspark.sql import types as T
+
+    path = os.path.join(scratch, "rows.csv")
+    with open(path, "w") as f:
+        # made-up rows for the test; the second has text where a number belongs
+        f.write('1,"Lee, Ann",30\n2,Bob,old\n3,Cy,41\n')
+    schema = T.StructType([T.StructField("cid", T.LongType()),
+                           T.StructField("name", T.StringType()),
+                           T.StructField("age", T.IntegerType())])
+    rows = read_delimited(spark, path, schema, sep=",", on_bad="drop").collect()
+    assert [tuple(r) for r in sorted(rows)] == [(1, "Lee, Ann", 30), (3, "Cy", 41)]
