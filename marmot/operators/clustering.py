@@ -125,7 +125,8 @@ def center_shift(old: DataFrame, new: DataFrame, tol: float) -> DataFrame:
     """
     joined = old.select("cluster_id", F.col("cx").alias("ox"), F.col("cy").alias("oy")).join(
         new.select("cluster_id", "cx", "cy"), "cluster_id")
-    shift = F.sqrt((F.col("cx") - F.col("ox")) ** 2 + (F.col("cy") - F.col("oy")) ** 2)
+    dx, dy = F.col("cx") - F.col("ox"), F.col("cy") - F.col("oy")
+    shift = F.sqrt(dx * dx + dy * dy)
     flagged = joined.select("cluster_id", shift.alias("shift")).withColumn(
         "converged", F.col("shift") <= F.lit(tol))
     return flagged.withColumn("done", F.bool_and("converged").over(Window.partitionBy()))
@@ -194,7 +195,8 @@ def cluster_profile(labelled: DataFrame) -> DataFrame:
 
     ``labelled`` holds pid, cluster_id, cx, cy, x and y of every point.
     """
-    dist = F.sqrt((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2)
+    dx, dy = F.col("x") - F.col("cx"), F.col("y") - F.col("cy")
+    dist = F.sqrt(dx * dx + dy * dy)
     return labelled.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(dist).alias("mean_dist"),
         F.min("x").alias("min_x"), F.max("x").alias("max_x"),

@@ -185,7 +185,8 @@ CUSTOMERS_PER_COUNTRY_SQL = (
 
 COUNTRY_REPORT_SQL = (
     _PER_CID + "SELECT a.country_code, count(*) AS customers, count(g.n) AS active, "
-    "coalesce(sum(g.n), 0) AS n, CAST(coalesce(sum(g.total), 0) AS DECIMAL(22,2)) AS revenue, "
+    "CAST(coalesce(sum(g.n), 0) AS BIGINT) AS n, "
+    "CAST(coalesce(sum(g.total), 0) AS DECIMAL(22,2)) AS revenue, "
     "min(g.min_total) AS min_total, max(g.max_total) AS max_total, "
     "CASE WHEN sum(g.n_totals) > 0 THEN CAST(sum(g.total) AS DOUBLE) / sum(g.n_totals) END "
     "AS avg_total FROM accounts a LEFT JOIN agg g ON a.cid = g.cid GROUP BY a.country_code")
