@@ -95,9 +95,11 @@ def _partial_sums(centers: Sequence[Center]):
             dx = x.astype(np.float64)[:, None] - cxy[None, :, 0]
             dy = y.astype(np.float64)[:, None] - cxy[None, :, 1]
             nearest_idx = np.argmin(dx * dx + dy * dy, axis=1)
-            np.add.at(sx, nearest_idx, x)
-            np.add.at(sy, nearest_idx, y)
-            np.add.at(n, nearest_idx, 1)
+            # Per-batch sums of coordinates stay far below 2^53, so the
+            # float weights of bincount are exact before the integer cast.
+            sx += np.rint(np.bincount(nearest_idx, weights=x, minlength=len(ids))).astype(np.int64)
+            sy += np.rint(np.bincount(nearest_idx, weights=y, minlength=len(ids))).astype(np.int64)
+            n += np.bincount(nearest_idx, minlength=len(ids)).astype(np.int64)
         keep = n > 0
         yield pd.DataFrame({"cluster_id": ids[keep], "sx": sx[keep], "sy": sy[keep],
                             "n": n[keep]})
@@ -144,7 +146,12 @@ def fit(points: DataFrame, seeds: Sequence[Center], max_iter: int, tol: float,
     is squared shift < tol.  A centre without points disappears for good;
     cluster ids are kept.  Points are cached for the rounds and released.
     """
-    cached = usable_points(points).persist(StorageLevel.MEMORY_AND_DISK)
+    usable = usable_points(points)
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if usable.rdd.getNumPartitions() < parallelism:
+        # A small input read as one split would run every round in one task.
+        usable = usable.repartition(parallelism)
+    cached = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = list(seeds)
         counts: dict[int, int] = {}
