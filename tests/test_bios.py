@@ -148,3 +148,15 @@ def test_numeric_json_year_reads_as_text(spark, scratch):
                 '{"award": "B", "year": " 2001", "by": "Y"}]}\n')
     row = read_bios_json(spark, path).first()
     assert [a["year"] for a in row["awards"]] == [2011, 2001]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_second_parameter_runs(spark, request, folder):
+    from marmot.sources.documents import read_bios
+
+    base = request.getfixturevalue(folder)
+    docs = read_bios(spark, base)
+    assert_same(q.few_awards_or_contrib(docs, 4, "Mor"), base,
+                bios.FEW_AWARDS_OR_CONTRIB_SQL.replace("< 3", "< 4"))
+    assert_same(q.first_name_regex_sorted(docs, "^Jun"), base,
+                bios.FIRST_NAME_REGEX_SORTED_SQL.replace("'Jo*'", "'^Jun'"))
