@@ -3,7 +3,8 @@
 Two iterative algorithms, each a short loop of DataFrame joins whose every
 step is written as a table to the shared folder and read back (so a lost
 executor recomputes one step, not the whole history, plans stay small, and
-the next join is planned from the step's real size):
+the next join is planned from the step's real size).  The stopping test is
+observed while the step is written, so a round costs one job:
 
 * ``closure`` builds every (node, ancestor, level) row by path doubling.
   Round k joins each node's ancestor at distance 2^k to that ancestor's own
@@ -20,7 +21,7 @@ the large side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marmot.session import fresh_path
@@ -69,14 +70,15 @@ def closure(edges: DataFrame) -> DataFrame:
                 .select("node_id", F.col("ancestor").alias("_via")))
         above = known.select(F.col("node_id").alias("_via"), "ancestor",
                              F.col("level").alias("_above"))
+        found = Observation()
         fresh = _stash(jump.join(above, "_via")
-                       .select("node_id", "ancestor", (F.col("_above") + step).alias("level")),
+                       .select("node_id", "ancestor", (F.col("_above") + step).alias("level"))
+                       .observe(found, F.count(F.lit(1)).alias("rows"),
+                                F.count_if(F.col("node_id") == F.col("ancestor")).alias("loops")),
                        "closure")
-        rows, loops = fresh.agg(F.count(F.lit(1)), F.count_if(
-            F.col("node_id") == F.col("ancestor"))).first()
-        if rows == 0:
+        if found.get["rows"] == 0:
             return known
-        if loops:
+        if found.get["loops"]:
             raise CycleError("a node is its own ancestor")
         pieces.append(fresh)
         step *= 2
@@ -110,9 +112,11 @@ def depth_and_top(links: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), F.col("node_id")).alias("top"),
         F.col("parent").isNull().alias("rooted"),
     )
-    state = _stash(state, "depth")
+    moving_rows = Observation()
+    state = _stash(state.observe(moving_rows, F.count_if(~F.col("done")).alias("moving")),
+                   "depth")
     for _ in range(MAX_ROUNDS):
-        if state.filter(~F.col("done")).isEmpty():
+        if moving_rows.get["moving"] == 0:
             return state.select("node_id", "depth", "top", "rooted")
         other = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
         moving = state.filter(~F.col("done")).join(
@@ -128,7 +132,10 @@ def depth_and_top(links: DataFrame) -> DataFrame:
             F.when(missing, F.lit(False)).when(F.col("t_done"), F.col("t_rooted"))
             .otherwise(F.lit(False)).alias("rooted"),
         )
-        state = _stash(state.filter(F.col("done")).unionByName(stepped), "depth")
+        moving_rows = Observation()
+        state = _stash(state.filter(F.col("done")).unionByName(stepped)
+                       .observe(moving_rows, F.count_if(~F.col("done")).alias("moving")),
+                       "depth")
     raise CycleError("parent links do not reach a top")
 
 
