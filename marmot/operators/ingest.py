@@ -68,8 +68,12 @@ def split_purchases(purchases: DataFrame) -> Split:
 
 
 def write_split(split: Split, clean_path: str, quarantine_path: str,
-                partition_by: tuple[str, ...] = ()) -> None:
-    """Write both tables, replacing earlier runs.
+                partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write both tables.
+
+    By default an existing table is an error; each run of the ingest jobs
+    writes to a fresh folder, so a rerun yields an equal table beside the
+    old one.  ``mode='overwrite'`` replaces the tables in place.
 
     With partition columns, rows are first range-partitioned on them (and on
     the first other column, so one busy partition value is still spread over
@@ -80,8 +84,8 @@ def write_split(split: Split, clean_path: str, quarantine_path: str,
     if partition_by:
         spread = [c for c in clean.columns if c not in partition_by][:1]
         clean = clean.repartitionByRange(*partition_by, *spread)
-    writer = clean.write.mode("overwrite")
+    writer = clean.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(clean_path)
-    split.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    split.quarantine.write.mode(mode).parquet(quarantine_path)

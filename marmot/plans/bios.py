@@ -226,7 +226,7 @@ def bios_update_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = u.delete_ids(docs, [d["_id"] for d in NEW_DOCS])
     reports["bio_count"] = q.bio_count(docs)
     for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{out}/reports/{name}")
+        report.write.parquet(f"{out}/reports/{name}")
     return materialize(docs, f"{out}/collection")
 
 

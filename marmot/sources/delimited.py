@@ -29,10 +29,14 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None = None) -> None:
-    """Write df as headerless delimited part files, ``files`` of them if given."""
+def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None = None,
+                    mode: str = "errorifexists") -> None:
+    """Write df as headerless delimited part files, ``files`` of them if given.
+
+    An existing folder is an error unless ``mode`` says otherwise.
+    """
     out = df.repartition(files) if files else df
-    (out.write.mode("overwrite").options(**_COMMON)
+    (out.write.mode(mode).options(**_COMMON)
      .option("sep", sep).option("emptyValue", '""').csv(path))
 
 

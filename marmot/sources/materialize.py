@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Write df to path (replacing what is there) and return the stored table.
+                cluster_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
+    """Write df to path and return the stored table.
+
+    The path is normally a fresh folder; an existing one is an error unless
+    ``mode`` says otherwise.
 
     ``cluster_by`` range-partitions and sorts rows on those columns before the
     write, so Parquet min/max statistics let later point lookups skip most row
@@ -18,7 +21,7 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
