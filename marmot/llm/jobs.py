@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marmot.llm.contamination import benchmark_leaks
+from marmot.llm.licenses import license_report
+from marmot.llm.line_templates import drop_recurring_lines
 from marmot.llm.mixture import document_mixture
 from marmot.llm.near_duplicates import near_duplicates
 from marmot.llm.quality import document_quality
+from marmot.llm.secret_scan import secret_report
 from marmot.llm.shards import document_shards
+from marmot.llm.token_counts import count_tokens, read_pieces
 from marmot.session import table_path
 
 
@@ -33,3 +40,29 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight shards of equal row counts, with every document's slot."""
     return document_shards(documents(spark, base_dir), 8)
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return license_report(documents(spark, base_dir))
+
+
+def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document; the vocabulary is looked up in TOKENIZER_DIR unless given."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(documents(spark, base_dir), read_pieces(path))
+
+
+def leaked_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return benchmark_leaks(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
+
+
+def documents_without_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(documents(spark, base_dir))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_report(documents(spark, base_dir))

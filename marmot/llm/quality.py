@@ -20,11 +20,14 @@ BOILERPLATE = ["all rights reserved", "accept cookies", "cookie policy", "enable
                "lorem ipsum", "privacy policy", "sign up for our newsletter", "terms of use"]
 #: Most bars, symbols and exclamation marks per word, and fewest different words per word.
 MOST_BARS, MOST_SYMBOLS, MOST_SHOUTS, LEAST_VARIETY = 0.3, 0.6, 0.5, 0.25
+#: A long line needs no more different words than this, however long it is.
+FEW_WORDS = 25
 #: Words from which on a line can fail for its bars, shouts or repetitions.
 LONG_LINE = 8
 #: Largest share of characters in failing lines that a kept document may have.
 MOST_LOST = 0.3
-WINDOW = 8
+#: Fewest words of a document, and largest percentage of them in repeated windows.
+LEAST_WORDS, MOST_REPEATED, WINDOW = 20, 30, 8
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -42,7 +45,7 @@ def _line_fails(one: Column, marks: Column, notice: Column) -> Column:
     line, n = one["line"], F.size(one["words"])
     mixed = marks & ((count_of(line, SYMBOLS) > MOST_SYMBOLS * n) | (n >= LONG_LINE) & (
         (count_of(line, BARS) > MOST_BARS * n) | (count_of(line, "!") > MOST_SHOUTS * n)))
-    dull = (n >= LONG_LINE) & (F.size(F.array_distinct(one["words"])) < LEAST_VARIETY * n)
+    dull = (n >= LONG_LINE) & (F.size(F.array_distinct(one["words"])) < F.least(LEAST_VARIETY * n, F.lit(FEW_WORDS)))
     return mixed | dull | notice & F.lower(line).rlike("|".join(BOILERPLATE))
 
 
@@ -103,23 +106,35 @@ def repeated_words(docs: DataFrame, said: str, result: str, window: int = WINDOW
         F.aggregate(covered, F.lit(0), lambda total, part: total + part), F.lit(0)).cast("long"))
 
 
-def document_quality(docs: DataFrame) -> DataFrame:
-    """Counts and verdict for every document.
+def judge_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Each row as `row`, with its clean text, counts and verdict.
 
     The base rules fail a document of fewer than 20 words, or with more than 30%
     of its words in repeated windows of 8 words.  A document is kept if it
     passes them and its lines pass as well.  A null text has no words.
     """
-    text = F.coalesce(F.col("row.text"), F.lit(""))
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
     spoken = F.filter("lines", lambda one: F.size(one["words"]) > 0)["line"]
-    counted = clean_lines(docs.select("doc_id", "text")).select(
-        F.col("row.doc_id").alias("doc_id"), "accepted", F.flatten("lines.words").alias("said"),
+    counted = clean_lines(docs, text_col).select(
+        "row", "clean_text", "accepted", F.flatten("lines.words").alias("said"),
         F.length(F.regexp_replace(text, "[ \\t-\\r]+", "")).cast("long").alias("word_chars"),
         count_of(text, SYMBOLS).cast("long").alias("n_symbols"), spoken.alias("spoken"))
     counted = counted.select(
-        "doc_id", "accepted", "said", F.size("said").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "row", "clean_text", "accepted", "said", F.size("said").cast("long").alias("n_words"),
+        "word_chars", "n_symbols",
         (F.size("spoken") - F.size(F.array_distinct("spoken"))).cast("long").alias("n_dup_lines"))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return repeated_words(counted, "said", "n_repeat_words").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    failed = ((F.col("n_words") < LEAST_WORDS)
+              | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
+    judged = repeated_words(counted, "said", "n_repeat_words").select(
+        "row", "clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"))
+    # The observed number also keeps a later filter on the verdict from moving
+    # below the counts, where they would be evaluated once more for each use.
+    return judged.observe("quality", F.count_if("kept").alias("kept_documents"))
+
+
+def document_quality(docs: DataFrame) -> DataFrame:
+    """Counts and verdict for every document."""
+    return judge_documents(docs.select("doc_id", "text")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept")
