@@ -20,7 +20,7 @@ def words(col: Column | str) -> Column:
 
 def terms(col: Column | str) -> Column:
     """Array of the lower-cased letter/digit runs of a string (may repeat)."""
-    return F.regexp_extract_all(F.lower(_c(col)), F.lit(TERM_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(_c(col), F.lit(TERM_PATTERN), 0), F.lower)
 
 
 def trim_blanks(col: Column | str) -> Column:

@@ -111,8 +111,11 @@ def gen_customers(spark: SparkSession, n: int, seed: int, schema: T.StructType |
 
 
 def _multiplier(total: int, customers: int, seed: int) -> int:
-    """A step coprime to ``total`` that is not a multiple of ``customers``."""
-    a = (seed * 2_654_435_761 + 1_000_003) % max(total, 1)
+    """A step coprime to ``total`` that is not a multiple of ``customers``.
+
+    Positions times the step have to fit a 64-bit integer.
+    """
+    a = (seed * 2_654_435_761 + 1_000_003) % max(min(total, 2**62 // max(total, 1)), 1)
     while total > 1 and (math.gcd(a, total) != 1 or a % customers == 0):
         a = (a + 1) % total
     return max(a, 1)

@@ -2,9 +2,8 @@
 
 Each ingest splits its input into a clean table and a quarantine table that
 holds every rejected row once with the reasons it failed.  Both are written
-with ``overwrite`` through Spark's commit protocol, so a rerun, or a restart
-after a failed run, replaces the tables with the same content instead of
-adding copies.
+through Spark's commit protocol, to fresh folders or, if told so, in place of
+the tables of an earlier run.
 """
 
 from __future__ import annotations
@@ -54,9 +53,8 @@ def split_accounts(accounts: DataFrame) -> Split:
     return _split(cleaned, reasons, ["cid", "name", "age", "country_code", "salary"])
 
 
-def split_purchases(purchases: DataFrame) -> Split:
-    """One row per tid; reject null cid or total and num_items null or not 1..10."""
-    rows = distinct_purchases(purchases).withColumn("sale_date", utc_date("ts"))
+def check_purchases(rows: DataFrame) -> Split:
+    """Reject null cid or total and num_items null or not 1..10; ``rows`` has sale_date."""
     reasons = [
         F.when(F.col("cid").isNull(), F.lit("cid is null")),
         F.when(F.col("total").isNull(), F.lit("total is null")),
@@ -67,6 +65,16 @@ def split_purchases(purchases: DataFrame) -> Split:
                                   "sale_date"])
 
 
+def split_purchases(purchases: DataFrame) -> Split:
+    """Clean and rejected purchases, one row per tid.
+
+    Copies are equal and share their verdict, so each side drops its own: the
+    quarantine shuffles only the few invalid rows.
+    """
+    split = check_purchases(purchases.withColumn("sale_date", utc_date("ts")))
+    return Split(distinct_purchases(split.clean), distinct_purchases(split.quarantine))
+
+
 def write_split(split: Split, clean_path: str, quarantine_path: str,
                 partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
     """Write both tables.

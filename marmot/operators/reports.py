@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmot.functions.text import blank_to_null, trim_blanks, utc_date
-from marmot.operators.joins import lookup
 
 MONEY_SUM = "decimal(22,2)"
 NOT_FOUND = "NOT-Found"
@@ -232,19 +231,16 @@ def least_active_one(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def purchases_with_customer(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each distinct purchase with its buyer's account columns (inner match)."""
-    return (lookup(known_buyer_purchases(purchases),
-                   accounts.select("cid", "name", "age", "country_code", "salary"), "cid")
+    return (known_buyer_purchases(purchases)
+            .join(accounts.select("cid", "name", "age", "country_code", "salary"), "cid")
             .select("tid", "cid", "total", "num_items", "description", "ts",
                     "name", "age", "country_code", "salary"))
 
 
 def purchases_with_country(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each distinct purchase whose buyer has an account, with its country code.
-
-    A map-side lookup when the account table is provably small.
-    """
-    return (lookup(known_buyer_purchases(purchases).select("tid", "cid", "total"),
-                   accounts.select("cid", "country_code"), "cid")
+    """Each distinct purchase whose buyer has an account, with its country code."""
+    return (known_buyer_purchases(purchases).select("tid", "cid", "total")
+            .join(accounts.select("cid", "country_code"), "cid")
             .select("tid", "cid", "total", "country_code"))
 
 
@@ -257,7 +253,7 @@ def purchases_with_name_default(accounts: DataFrame, purchases: DataFrame,
     """
     names = accounts.select("cid", blank_to_null(trim_blanks("name")).alias("clean"))
     return (
-        lookup(distinct_purchases(purchases).select("tid", "cid"), names, "cid", "left")
+        distinct_purchases(purchases).select("tid", "cid").join(names, "cid", "left")
         .select("tid", "cid", F.coalesce("clean", F.lit(default)).alias("name"))
     )
 

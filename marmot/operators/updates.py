@@ -94,9 +94,15 @@ def pull_awards_of_year(docs: DataFrame, year: int) -> DataFrame:
     return _replace(docs, "awards", kept)
 
 
-def update_first_award(docs: DataFrame, by: str, year: int) -> DataFrame:
-    """Set the year of the first awards element given by ``by`` in each document."""
-    first = F.array_position(F.transform("awards", lambda a: is_true(a["by"] == by)), True)
+def update_first_award(docs: DataFrame, by: str, year: int,
+                       where: Column | None = None) -> DataFrame:
+    """Set the year of the first awards element given by ``by`` in each document.
+
+    ``where`` limits the edit to documents for which it is true.
+    """
+    chosen = F.lit(True) if where is None else is_true(where)
+    first = F.array_position(
+        F.transform("awards", lambda a: chosen & is_true(a["by"] == by)), True)
     edited = F.transform(
         "awards",
         lambda a, i: F.when(i + 1 == first, a.withField("year", F.lit(year))).otherwise(a))

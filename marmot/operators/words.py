@@ -36,8 +36,9 @@ def frequent_words(lines: DataFrame, share: float, col: str = "line") -> DataFra
 
     Counts are exact (a grouped count scales with the vocabulary, not the
     text), so every reported word truly meets the share and none is missed.
-    The total is a single number brought to the driver.
+    The total is one row, joined to the counts in the same plan.
     """
     counts = word_count(lines, col)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.filter(F.col("n") >= F.lit(share * total))
+    total = counts.agg(F.sum("n").alias("total"))
+    return (counts.join(F.broadcast(total), F.col("n") >= share * F.col("total"))
+            .select("word", "n"))

@@ -11,6 +11,7 @@ back with the same schema gives the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -41,16 +42,32 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   on_bad: str = "fail") -> DataFrame:
+                   on_bad: str = "fail", multi_line: bool = True) -> DataFrame:
     """Read headerless delimited files with a declared schema.
 
-    ``on_bad='fail'`` raises on a malformed line; ``'drop'`` skips it.
-    Quoted fields may span lines.
+    ``on_bad='fail'`` raises on a malformed line.  ``'drop'`` skips a line with
+    a value that does not fit its type or with too many fields, whichever
+    columns are used later; fields missing at its end are null.  Quoted fields
+    may span lines unless ``multi_line`` is false, which lets several tasks
+    share a large file.
     """
-    mode = {"fail": "FAILFAST", "drop": "DROPMALFORMED"}[on_bad]
+    if on_bad not in ("fail", "drop"):
+        raise ValueError("on_bad must be 'fail' or 'drop'")
+    spare = "_more"
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema]
+                         + [T.StructField(spare, T.StringType())])
     # The parser hands an unquoted empty field over as ``nullValue`` and a
     # quoted one as ``emptyValue``; a marker that never occurs in text keeps
     # the two apart, so null reads back null and "" reads back empty.
-    return (spark.read.schema(schema).options(**_COMMON).option("sep", sep)
-            .option("nullValue", NULL_MARKER).option("emptyValue", "")
-            .option("multiLine", "true").option("mode", mode).csv(path))
+    rows = (spark.read.schema(schema if on_bad == "fail" else texts).options(**_COMMON)
+            .option("sep", sep).option("nullValue", NULL_MARKER).option("emptyValue", "")
+            .option("multiLine", str(multi_line).lower())
+            .option("mode", "FAILFAST" if on_bad == "fail" else "PERMISSIVE").csv(path))
+    if on_bad == "fail":
+        return rows
+    fits = F.col(spare).isNull()
+    for field in schema:
+        fits = fits & (F.col(field.name).isNull()
+                       | F.col(field.name).try_cast(field.dataType).isNotNull())
+    return rows.filter(fits).select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])

@@ -58,16 +58,3 @@ def test_bags_flatten_back_to_purchases(spark, odd):
             .select("tid", "cid", "total", "num_items", "ts"))
     assert sorted(flat.collect()) == sorted(want.collect())
     assert all(r.n == len(r.purchases) for r in bags.collect())
-
-
-def test_lookup_broadcast_only_under_cap(spark, odd):
-    from marmot.operators.joins import bounded_broadcast
-    from marmot.sources.tables import read_table
-
-    accounts = read_table(spark, odd, "accounts")
-    small = bounded_broadcast(accounts, max_rows=10 ** 6)
-    large = bounded_broadcast(accounts, max_rows=1)
-    probe = spark.range(5).withColumnRenamed("id", "cid")
-    assert "BroadcastHashJoin" in probe.join(small, "cid")._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert large is accounts

@@ -60,9 +60,12 @@ def test_read_delimited_drops_malformed_lines(spark, scratch):
     path = os.path.join(scratch, "rows.csv")
     with open(path, "w") as f:
         # made-up rows for the test; the second has text where a number belongs
-        f.write('1,"Lee, Ann",30\n2,Bob,old\n3,Cy,41\n')
+        f.write('1,"Lee, Ann",30\n2,Bob,old\n3,Cy,41\n4,Di,50,more\n5,Ed\n')
     schema = T.StructType([T.StructField("cid", T.LongType()),
                            T.StructField("name", T.StringType()),
                            T.StructField("age", T.IntegerType())])
-    rows = read_delimited(spark, path, schema, sep=",", on_bad="drop").collect()
-    assert [tuple(r) for r in sorted(rows)] == [(1, "Lee, Ann", 30), (3, "Cy", 41)]
+    for multi_line in (True, False):
+        rows = read_delimited(spark, path, schema, on_bad="drop", multi_line=multi_line)
+        assert [tuple(r) for r in sorted(rows.collect())] == [
+            (1, "Lee, Ann", 30), (3, "Cy", 41), (5, "Ed", None)]
+        assert rows.count() == rows.select("name").count() == len(rows.select("name").collect()) == 3

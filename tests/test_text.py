@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from marmot.operators import scan, words
 from marmot.plans import text
@@ -65,3 +66,38 @@ def test_brace_records_edge_cases(spark):
         ("f", 2, 12, "Ann", "XXX", 450, "XXX"),
         ("f", 7, 13, "XXX", "XXX", None, "male"),
     ]
+
+
+def test_braces_that_share_a_line(spark):
+    # made-up export lines for the test
+    lines = ["x } { Customer ID: 1,", "Name: Ann }, { Customer ID: 2 } {Customer ID: 3} , {",
+             " Customer ID: 4, Name: a { b,", "{ Salary: 5", "} tail { Customer ID: 6"]
+    df = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)],
+                               "file_name string, line_no long, line string")
+    got = sorted((r.line_no, r.customer_id, r.name) for r in brace_records(df).collect())
+    assert got == [(1, 1, "Ann"), (2, 2, "XXX"), (2, 3, "XXX"), (2, 4, "a { b")]
+
+
+def test_text_files_read_like_the_table(spark, sf0001, scratch):
+    from marmot.operators.words import word_count
+    from marmot.sources.brace import read_brace_records
+    from marmot.sources.lines import read_lines
+    from marmot.sources.tables import read_table
+
+    table = read_table(spark, sf0001, "record_lines").filter(~F.col("line").contains("\r"))
+    path = f"{scratch}/files"
+    table.orderBy("file_name", "line_no").coalesce(1).select("line").write.text(path)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_lines(spark, path)
+        assert spark.read.text(path).select(F.spark_partition_id()).distinct().count() > 1
+        assert [r.line_no for r in lines.orderBy("line_no").collect()] == list(range(1, table.count() + 1))
+        columns = ["customer_id", "name", "address", "salary", "gender"]
+        if table.select("file_name").distinct().count() == 1:
+            want = brace_records(table).select(*columns)
+            assert sorted(map(str, read_brace_records(spark, path).select(*columns).collect())) == sorted(
+                map(str, want.collect()))
+        assert sorted(word_count(lines).collect()) == sorted(word_count(table).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
