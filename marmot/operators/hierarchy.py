@@ -21,6 +21,8 @@ the large side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -85,6 +87,42 @@ def closure(edges: DataFrame) -> DataFrame:
     raise CycleError("hierarchy deeper than 2^64 levels")
 
 
+def walk(edges: DataFrame, starts: DataFrame, source: str, target: str) -> DataFrame:
+    """(node_id, relative, distance) of all nodes reached from chosen starts.
+
+    ``starts`` has node_id.  Each step follows the links of ``edges`` from the
+    column ``source`` to ``target`` for the newest relatives only, so the work
+    grows with what is found, not with the forest.
+    """
+    newest = _stash(starts.select("node_id", F.col("node_id").alias("relative"),
+                                  F.lit(0).alias("distance")).distinct(), "walk")
+    found = []
+    while True:
+        seen = Observation()
+        nxt = edges.select(F.col(source).alias("relative"), F.col(target).alias("_next"))
+        newest = _stash(newest.join(nxt, "relative")
+                        .select("node_id", F.col("_next").alias("relative"),
+                                (F.col("distance") + 1).alias("distance"))
+                        .observe(seen, F.count(F.lit(1)).alias("rows"),
+                                 F.count_if(F.col("node_id") == F.col("relative")).alias("loops")),
+                        "walk")
+        if seen.get["loops"]:
+            raise CycleError("a node is its own ancestor")
+        found.append(newest)
+        if not seen.get["rows"]:
+            return reduce(DataFrame.unionByName, found)
+
+
+def lineage(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Everything above and below chosen nodes: node_id, relation, relative, distance."""
+    edges = edges_from_links(links)
+    known = starts.join(edges.select("node_id").unionByName(
+        edges.select(F.col("parent").alias("node_id"))).distinct(), "node_id", "left_semi")
+    above = walk(edges, known, "node_id", "parent").withColumn("relation", F.lit("above"))
+    below = walk(edges, known, "parent", "node_id").withColumn("relation", F.lit("below"))
+    return above.unionByName(below).select("node_id", "relation", "relative", "distance")
+
+
 def ancestors(links: DataFrame) -> DataFrame:
     """Every (node_id, ancestor, level) of a parent-link forest; roots have none."""
     return closure(edges_from_links(links))

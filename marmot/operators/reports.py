@@ -223,6 +223,24 @@ def least_active_customers(accounts: DataFrame, purchases: DataFrame) -> DataFra
     return counts.join(F.broadcast(lowest), "n").select("cid", "name", "n")
 
 
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers, active ones, their share.
+
+    Purchases are first reduced to one row per customer and month, which a busy
+    customer shares with everybody else.
+    """
+    month = F.trunc(utc_date("ts"), "month")
+    months = known_buyer_purchases(purchases).select("cid", month.alias("month")).distinct()
+    first = months.groupBy("cid").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int")
+    active = (months.join(first, "cid").groupBy("cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("customers"))
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_later", "customers", "active",
+        (F.col("active") / F.col("customers")).alias("share"))
+
+
 def least_active_one(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """The single least-active buying account, ties broken by smallest cid."""
     return (least_active_counts(accounts, purchases)

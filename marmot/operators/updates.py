@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marmot.operators.documents import is_true, name_is
-from marmot.sources.documents import COLUMNS, id_kind, id_num
+from marmot.sources.documents import id_key, id_kind, id_num
 
 
 class IdClash(ValueError):
@@ -136,6 +136,9 @@ def match_name(first: str, last: str) -> Column:
     return name_is(first, last)
 
 
-def loaded_columns(docs: DataFrame) -> DataFrame:
-    """Columns in the loaded-collection order (those present)."""
-    return docs.select(*[c for c in COLUMNS if c in docs.columns])
+def push_to_first(docs: DataFrame, where: Column, array: str, value: str) -> DataFrame:
+    """Append value to the array of only the first matching document in id order."""
+    first = (docs.filter(is_true(where)).agg(F.min(id_key()).alias("_key"))
+             .select(F.col("_key.text").alias("_first")))
+    chosen = docs.join(F.broadcast(first))  # one row
+    return push(chosen, F.col("_id") == F.col("_first"), array, value).select(*docs.columns)

@@ -54,6 +54,11 @@ NEW_DOCS = [
      "awards": [("Renqua Medal", 1963, "MI"), ("Isttas  Prize", 1966, "KESREN")]},
 ]
 
+# The document, organisation and year of an edit to a single award, and the
+# name of which only the first person gets a contribution.
+SINGLE_ID, SINGLE_AWARD = "30", ("MI", 1965)
+FIRST_OF_NAME = ("Tasrud", "Mihor")
+
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_bios(spark, base_dir)
@@ -185,6 +190,12 @@ def update_first_award(spark: SparkSession, base_dir: str) -> DataFrame:
     return u.update_first_award(_docs(spark, base_dir), FIRST_AWARD_BY, FIRST_AWARD_YEAR)
 
 
+def bios_single_document_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = u.update_first_award(_docs(spark, base_dir), *SINGLE_AWARD, where=F.col("_id") == SINGLE_ID)
+    return materialize(u.push_to_first(docs, u.match_name(*FIRST_OF_NAME), "contribs", PUSHED),
+                       fresh_path(spark, "bios-edited"))
+
+
 def copy_contribs(spark: SparkSession, base_dir: str) -> DataFrame:
     return u.add_to_set_from(_docs(spark, base_dir), COPY_FROM, COPY_TO)
 

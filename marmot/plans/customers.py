@@ -107,6 +107,10 @@ def least_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
                                           _purchases(spark, base_dir))
 
 
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_retention(_purchases(spark, base_dir))
+
+
 def least_active_one(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.least_active_one(_accounts(spark, base_dir), _purchases(spark, base_dir))
 
@@ -245,3 +249,14 @@ UNION_TAGGED_RECORDS_SQL = (
     "CAST(NULL AS TIMESTAMPTZ) AS ts FROM accounts UNION ALL "
     "SELECT 'purchase', cid, NULL, NULL, NULL, NULL, tid, total, num_items, description, ts "
     "FROM p")
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT cid, date_trunc('month', timezone('UTC', ts)) AS month
+           FROM purchases WHERE cid IS NOT NULL),
+f AS (SELECT cid, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS customers FROM f GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort,
+       CAST(datediff('month', cohort, month) AS INTEGER) AS months_later,
+       any_value(customers) AS customers, count(*) AS active, count(*) / any_value(customers) AS share
+FROM m JOIN f USING (cid) JOIN s USING (cohort) GROUP BY 1, 2
+"""

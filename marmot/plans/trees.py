@@ -2,6 +2,7 @@
 (child lists) of a folder.
 
 * tree_ancestors — every node's ancestors with their level.
+* tree_lineage_of_nodes — everything above and below a few chosen nodes.
 * tree_height — levels of each rooted tree.
 * tree_node_depth — every node's depth, top of its chain and whether it is rooted.
 * tree_children_from_links — parent links turned into sorted child lists.
@@ -12,6 +13,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marmot.operators import hierarchy as h
@@ -19,6 +22,9 @@ from marmot.session import shared_dir
 from marmot.sources.tables import read_table
 
 
+CHOSEN_NODES = ("cat-0-0", "cat-0-40", "cat-0-199")
+
+
 def _links(spark: SparkSession, base_dir: str) -> DataFrame:
     shared_dir(spark)
     return h.links_from_table(read_table(spark, base_dir, "tree_links"))
@@ -33,6 +39,12 @@ def tree_ancestors(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.ancestors(_links(spark, base_dir))
 
 
+def tree_lineage_of_nodes(spark: SparkSession, base_dir: str,
+                          nodes: Sequence[str] = CHOSEN_NODES) -> DataFrame:
+    starts = spark.createDataFrame([(node,) for node in nodes], "node_id string")
+    return h.lineage(_links(spark, base_dir), starts)
+
+
 def tree_height(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.tree_height(_links(spark, base_dir))
 
@@ -68,6 +80,12 @@ _ANC = (_LINKS + "a(node_id, ancestor, level) AS (SELECT node_id, parent, 1 FROM
 
 TREE_ANCESTORS_SQL = _ANC + "SELECT node_id, ancestor, CAST(level AS INTEGER) AS level FROM a"
 
+TREE_LINEAGE_OF_NODES_SQL = (
+    _ANC + "SELECT node_id, 'above' AS relation, ancestor AS relative, CAST(level AS INTEGER) AS "
+    "distance FROM a WHERE node_id IN ('cat-0-0', 'cat-0-40', 'cat-0-199') UNION ALL "
+    "SELECT ancestor, 'below', node_id, CAST(level AS INTEGER) FROM a "
+    "WHERE ancestor IN ('cat-0-0', 'cat-0-40', 'cat-0-199')")
+
 TREE_HEIGHT_SQL = (
     _ANC + "SELECT r.node_id AS root, CAST(1 + coalesce(max(a.level), 0) AS INTEGER) AS height "
     "FROM l r LEFT JOIN a ON a.ancestor = r.node_id WHERE r.parent IS NULL GROUP BY r.node_id")

@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from marmot.functions.text import terms
 from marmot.operators import documents as q
 from marmot.operators import updates as u
 from marmot.plans import bios
-from marmot.sources.documents import load_bios, new_documents
+from marmot.sources.documents import id_order, load_bios, new_documents, read_bios
 from tests.oracle import assert_same
 
 CASES = [
@@ -119,16 +120,71 @@ def test_phrase_does_not_span_fields(spark):
     assert q.search_phrase(docs, "NATIONAL").count() == 1
 
 
-def test_replay_runs(spark, sf0001):
+def test_replay_applies_every_edit(spark, sf0001):
+    """The final collection equals the input with each edit done by hand."""
+    want = {r["_id"]: r.asDict(recursive=True) for r in read_bios(spark, sf0001).collect()}
+    old, new = bios.REKEY
+    if old in want:
+        want[new] = {**want.pop(old), "_id": new}
+    for doc in want.values():
+        name = (doc["name"] or {}).get("first"), (doc["name"] or {}).get("last")
+        if name == bios.PERSON:
+            doc["contribs"] = (doc["contribs"] or []) + [bios.PUSHED]
+        if name == bios.COMMENTED:
+            doc["comments"] = list(bios.COMMENTS)
+        if doc["awards"] is not None:
+            doc["awards"] = [a for a in doc["awards"] if a["year"] != bios.DELETE_YEAR]
+            for award in doc["awards"]:
+                if award["by"] == bios.FIRST_AWARD_BY:
+                    award["year"] = bios.FIRST_AWARD_YEAR
+                    break
+    source, target = want.get(bios.COPY_FROM), want.get(bios.COPY_TO)
+    if source and target and source["contribs"]:
+        held = target["contribs"] or []
+        target["contribs"] = held + [c for c in dict.fromkeys(source["contribs"]) if c not in held]
     final = bios.bios_update_replay(spark, sf0001)
     assert "death" not in final.columns
-    assert final.filter(F.col("_id").isin("999999999991", "999999999992")).count() == 0
+    got = {r["_id"]: r.asDict(recursive=True) for r in final.collect()}
+    assert got.keys() == want.keys()
+    for key, doc in got.items():
+        for field in ("name", "contribs", "comments", "awards"):
+            assert doc[field] == want[key][field], (key, field)
+
+
+def test_single_document_edits(spark, sf001):
+    before = {r["_id"]: r for r in read_bios(spark, sf001).collect()}
+    after = {r["_id"]: r for r in bios.bios_single_document_edits(spark, sf001).collect()}
+    assert before.keys() == after.keys()
+    changed = {key for key in before if before[key] != after[key]}
+    first = read_bios(spark, sf001).filter(u.match_name(*bios.FIRST_OF_NAME)).orderBy(*id_order()).first()
+    assert changed <= {"30", first["_id"] if first else "30"}
+    if first:
+        assert after[first["_id"]]["contribs"] == (first["contribs"] or []) + [bios.PUSHED]
+
+
+def test_inserted_documents_are_complete(spark, sf0001):
+    after = {r["_id"]: r.asDict(recursive=True) for r in bios.bios_insert(spark, sf0001).collect()}
+    assert len(after) == read_bios(spark, sf0001).count() + len(bios.NEW_DOCS)
+    for doc in bios.NEW_DOCS:
+        stored = after[doc["_id"]]
+        assert stored["id_kind"] is not None and stored["contribs"] == doc.get("contribs")
+        assert (stored["name"] or {}).get("last") == _last_name(doc)
+
+
+def _last_name(doc):
+    name = doc.get("name")
+    return name.get("last") if isinstance(name, dict) else name[1] if name else None
+
+
+def test_terms_split_before_lower_casing(spark):
+    row = spark.createDataFrame([("İstanbul Émile-2",)], "s string").select(terms("s")).first()
+    assert row[0] == ["İstanbul".lower(), "émile", "2"]
 
 
 def test_json_documents_load_like_parquet(spark, sf0001, scratch):
     import os
 
-    from marmot.sources.documents import read_bios, read_bios_json
+    from marmot.sources.documents import read_bios_json
 
     path = os.path.join(scratch, "bios-json")
     spark.read.parquet(f"{sf0001}/bios.parquet").write.json(path)
@@ -152,8 +208,6 @@ def test_numeric_json_year_reads_as_text(spark, scratch):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_second_parameter_runs(spark, request, folder):
-    from marmot.sources.documents import read_bios
-
     base = request.getfixturevalue(folder)
     docs = read_bios(spark, base)
     assert_same(q.few_awards_or_contrib(docs, 4, "Mor"), base,

@@ -17,6 +17,7 @@ CASES = [
     ("top_customers_by_revenue", customers.TOP_CUSTOMERS_BY_REVENUE_SQL),
     ("daily_revenue", customers.DAILY_REVENUE_SQL),
     ("least_active_customers", customers.LEAST_ACTIVE_CUSTOMERS_SQL),
+    ("customer_retention", customers.CUSTOMER_RETENTION_SQL),
     ("least_active_one", customers.LEAST_ACTIVE_ONE_SQL),
     ("least_active_names", customers.LEAST_ACTIVE_NAMES_SQL),
     ("purchases_with_customer", customers.PURCHASES_WITH_CUSTOMER_SQL),

@@ -88,7 +88,7 @@ def test_text_files_read_like_the_table(spark, sf0001, scratch):
     path = f"{scratch}/files"
     table.orderBy("file_name", "line_no").coalesce(1).select("line").write.text(path)
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         lines = read_lines(spark, path)
         assert spark.read.text(path).select(F.spark_partition_id()).distinct().count() > 1

@@ -6,6 +6,7 @@ from tests.oracle import assert_same
 
 CASES = [
     ("tree_ancestors", trees.TREE_ANCESTORS_SQL),
+    ("tree_lineage_of_nodes", trees.TREE_LINEAGE_OF_NODES_SQL),
     ("tree_height", trees.TREE_HEIGHT_SQL),
     ("tree_node_depth", trees.TREE_NODE_DEPTH_SQL),
     ("tree_children_from_links", trees.TREE_CHILDREN_FROM_LINKS_SQL),
