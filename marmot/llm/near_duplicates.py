@@ -67,14 +67,6 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = MinHasher(BANDS, ROWS)
-    for batch in batches:
-        sets = [np.unique(shingle_codes(words_of(text))) for text in batch["text"]]
-        yield pd.DataFrame({"id": batch["id"], "codes": [codes.tobytes() for codes in sets],
-                            "signature": [hasher.signature(codes).tobytes() for codes in sets]})
-
-
 def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
                    sets: list[np.ndarray], band: int, percent: int,
                    miss: float = MISS) -> list[tuple[int, int]]:
@@ -120,14 +112,15 @@ def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
 
 
 def _verify(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    hasher = MinHasher(BANDS, ROWS)
     for batch in batches:
         links = []
         for band, members in zip(batch["band"], batch["members"]):
+            sets = [np.unique(shingle_codes(words_of(m["text"]))) for m in members]
             links += spanning_links(
                 np.array([m["id"] for m in members], np.int64),
                 np.array([m["side"] for m in members]),
-                np.stack([np.frombuffer(m["signature"], np.uint32) for m in members]),
-                [np.frombuffer(m["codes"], np.uint64) for m in members], band, percent)
+                np.stack([hasher.signature(codes) for codes in sets]), sets, band, percent)
         yield pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
@@ -177,13 +170,12 @@ def _links(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
                .select("bucket.*"))
     met = materialize(banded.select("id", "band", "key").join(buckets, ["band", "key"]),
                       fresh_path(texts.sparkSession, "buckets"))
-    sets = (texts.join(met.select("id").distinct(), "id", "left_semi")
-            .mapInPandas(_full_sets, "id long, codes binary, signature binary"))
     side = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     cells = (met.withColumn("side", side)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("cell", F.struct(F.least("side", "other"), F.greatest("side", "other"))))
-    return (cells.join(sets, "id").groupBy("band", "key", "cell")
-            .agg(F.collect_list(F.struct("id", "side", "codes", "signature")).alias("members"))
+    # Texts travel to their buckets, not their shingle codes, which take more room.
+    return (cells.join(texts, "id").groupBy("band", "key", "cell")
+            .agg(F.collect_list(F.struct("id", "side", "text")).alias("members"))
             .where(F.size("members") > 1).select("band", "members")
             .mapInPandas(partial(_verify, percent=percent), "a long, b long"))
