@@ -31,7 +31,7 @@ def test_clean_documents_reach_the_mix(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     for name, stage in STAGES[:3]:
         docs = stage(spark, docs, scratch)
-        assert docs.schema.names == SCHEMA.replace(" long", "").replace(" string", "").replace(" int", "").split(", ")
+        assert docs.schema.names == [column.split()[0] for column in SCHEMA.split(", ")]
         docs = spark.createDataFrame(docs.collect(), SCHEMA)
     assert Counter(r.doc_id for r in docs.collect()) == dict.fromkeys(clean, 1)
     final = run(spark, scratch).collect()
