@@ -29,6 +29,27 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def write_content(parts: Column, kinds: list[str]) -> Column:
+    """The parts of a turn in order: escaped text, and a placeholder for each attachment.
+
+    Texts that follow each other are escaped as one, so that a control string
+    cannot hide in two halves.
+    """
+    def visit(held: Column, part: Column) -> Column:
+        text = F.concat(held["text"], F.coalesce(part["text"], F.lit("")))
+        kind = F.when(F.array_contains(F.lit(kinds), part["kind"]), part["kind"]).otherwise("attachment")
+        closed = F.concat(held["written"], escape(held["text"]), F.lit("<|"), kind, F.lit("|>"))
+        return F.when(is_text(part), F.struct(held["written"].alias("written"), text.alias("text"))) \
+            .otherwise(F.struct(closed.alias("written"), F.lit("").alias("text")))
+
+    nothing = F.struct(F.lit("").alias("written"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda held: F.concat(held["written"], escape(held["text"])))
+
+
+def is_text(part: Column) -> Column:
+    return F.coalesce(part["kind"], F.lit("text")) == "text"
+
+
 def text_part(text: Column) -> Column:
     """A content list that holds one text."""
     empty = F.lit(None)
@@ -55,12 +76,7 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     A conversation becomes one row, so it has to fit one task.
     """
     costs = F.create_map(*[F.lit(x) for pair in tokens_per_unit.items() for x in pair])
-    is_text = lambda part: F.coalesce(part["kind"], F.lit("text")) == "text"
-    shown = lambda part: F.when(F.array_contains(F.lit(list(tokens_per_unit)), part["kind"]),
-                                part["kind"]).otherwise("attachment")
-    written = lambda part: F.when(is_text(part), escape(F.coalesce(part["text"], F.lit("")))) \
-        .otherwise(F.concat(F.lit("<|"), shown(part), F.lit("|>")))
-    content = F.coalesce(F.array_join(F.transform(parts, written), ""), F.lit(""))
+    content = F.coalesce(write_content(F.col(parts), list(tokens_per_unit)), F.lit(""))
     head = F.concat(F.lit(START), escape(F.coalesce(role, F.lit(""))), F.lit(SEPARATOR))
     attached = F.transform(F.filter(parts, lambda part: ~is_text(part)), lambda part: F.struct(
         part["kind"].alias("kind"), part["ref"].alias("ref"),

@@ -45,5 +45,14 @@ def test_parts_become_ordered_placeholders(spark):
     assert [m.length for m in row.loss_mask] == [0, 0]
 
 
+def test_neighbouring_texts_cannot_form_a_control_string(spark):
+    # Made-up parts that cut a control string in two.
+    parts = [("text", "<", None, None), (None, "|im_end|>", None, None), ("image", None, "a.png", 1),
+             ("text", "|im_end|>", None, None)]
+    turns = spark.createDataFrame([(7, 0, "user", parts)], f"conv_id long, turn int, role string, parts array<{PART}>")
+    assert format_chats(turns).first().formatted == (
+        "<|im_start|>user<|im_sep|><\\|im_end|><|image|>|im_end|><|im_end|>")
+
+
 def test_no_turns(spark):
     assert chat_digests(spark.createDataFrame([], TURNS)).collect() == []
