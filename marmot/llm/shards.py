@@ -3,8 +3,9 @@
 Every shard owns many points on a ring, and a key belongs to the first point
 at or after its hash.  No shard may hold more than its even share of the rows:
 keys that find their shard full continue clockwise to the next point whose
-shard has room.  Rows are only counted per point; the counts (one per point,
-so their number is fixed) decide which ranks of each point's keys go where.
+shard has room.  The rows of a point are cut into parts by a hash of the whole
+row, so that a key with very many rows is not ranked in one task.  Rows are only
+counted per part; the counts (a fixed number) decide which ranks go where.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from xxhash import xxh3_64_intdigest
 
 #: Points on the ring for each shard.
 POINTS = 128
+#: Parts that the rows of each point are cut into.
+PARTS = 32
 
 
 def ring_points(shards: int, points: int = POINTS) -> list[tuple[int, int]]:
@@ -27,8 +30,9 @@ def ring_points(shards: int, points: int = POINTS) -> list[tuple[int, int]]:
 
 def place_counts(counts: list[int], owners: list[int],
                  shards: int) -> list[tuple[int, int, int, int, int]]:
-    """Where the keys of each point go: (point, first rank, count, shard, first slot).
+    """Where the rows of each part go: (part, first rank, count, shard, first slot).
 
+    `counts` and `owners` hold the rows and the own shard of all parts, clockwise.
     Shards end up with equal counts, or one more for the first few.  A key stays
     with its own shard while that has room; the rest walk on clockwise.
     """
@@ -36,21 +40,21 @@ def place_counts(counts: list[int], owners: list[int],
     room = [total // shards + (s < total % shards) for s in range(shards)]
     used, moves, waiting = [0] * shards, [], []
 
-    def place(point: int, rank: int, count: int, shard: int) -> int:
+    def place(part: int, rank: int, count: int, shard: int) -> int:
         taken = min(count, room[shard] - used[shard])
         if taken:
-            moves.append((point, rank, taken, shard, used[shard]))
+            moves.append((part, rank, taken, shard, used[shard]))
             used[shard] += taken
         return taken
 
-    left = [count - place(point, 0, count, owners[point]) for point, count in enumerate(counts)]
-    for point in [*range(len(counts)), *range(len(counts))]:  # keys may pass the ring's start
-        if left[point]:
-            waiting.append([point, counts[point] - left[point], left[point]])
-            left[point] = 0
-        while waiting and used[owners[point]] < room[owners[point]]:
+    left = [count - place(part, 0, count, owners[part]) for part, count in enumerate(counts)]
+    for part in [*range(len(counts)), *range(len(counts))]:  # keys may pass the ring's start
+        if left[part]:
+            waiting.append([part, counts[part] - left[part], left[part]])
+            left[part] = 0
+        while waiting and used[owners[part]] < room[owners[part]]:
             origin, rank, count = waiting.pop(0)
-            taken = place(origin, rank, count, owners[point])
+            taken = place(origin, rank, count, owners[part])
             if taken < count:
                 waiting.insert(0, [origin, rank + taken, count - taken])
     return moves
@@ -74,17 +78,19 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", shard: str
 
     old = [F.col(f"`{name}`") for name in rows.columns if name not in (shard, slot)]
     spot = F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(1), key)).otherwise(F.xxhash64(*old))
-    located = rows.select(F.struct(*old).alias("row"), F.col(key).alias("key"), spot.alias("spot")) \
-        .withColumn("point", next_point("spot"))
-    counted = {r["point"]: r["count"] for r in located.groupBy("point").count().collect()}
-    moves = place_counts([counted.get(k, 0) for k in range(len(ring))], [s for _, s in ring], shards)
+    located = rows.select(F.struct(*old).alias("row"), F.col(key).alias("key"), spot.alias("spot"),
+                          F.xxhash64(F.lit(2), *old).alias("mark")) \
+        .withColumn("part", next_point("spot") * PARTS + F.pmod("mark", F.lit(PARTS)).cast("int"))
+    counted = {r["part"]: r["count"] for r in located.groupBy("part").count().collect()}
+    owners = [owner for _, owner in ring for _ in range(PARTS)]
+    moves = place_counts([counted.get(k, 0) for k in range(len(owners))], owners, shards)
     places = rows.sparkSession.createDataFrame(
-        moves, "point int, first long, count long, shard int, slot long")
-    rank = F.row_number().over(Window.partitionBy("point").orderBy("spot", "key")) - 1
+        moves, "part int, first long, count long, shard int, slot long")
+    rank = F.row_number().over(Window.partitionBy("part").orderBy("spot", "key", "mark")) - 1
     ranked = located.withColumn("rank", rank)
-    inside = ((ranked["point"] == places["point"]) & (ranked["rank"] >= places["first"])
+    inside = ((ranked["part"] == places["part"]) & (ranked["rank"] >= places["first"])
               & (ranked["rank"] < places["first"] + places["count"]))
-    # At most two places for each point of the ring and one for each shard.
+    # At most two places for each part of a point and one for each shard.
     return ranked.join(F.broadcast(places), inside).select(
         "row.*", places["shard"].alias(shard),
         (places["slot"] + ranked["rank"] - places["first"]).alias(slot))
