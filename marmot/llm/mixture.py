@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmot.llm.columns import words
@@ -103,18 +103,20 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: Sequence[float] = WEIGHTS, shards: int = 8, seed: int = 1) -> DataFrame:
+                weights: Sequence[float] = WEIGHTS, shards: int = 8, seed: int = 1,
+                size: Column | None = None) -> DataFrame:
     """Each row as `row`, with `size`, `source_size`, `target` and `shards`.
 
     `shards` names the output shard of each copy that the mix takes of a
     document; it is empty for one that is left out, and has at most three
     entries.  The same rows give the same mix.  A null source is a source of its
     own, null and blank texts have size 0.  Rows that share an id are picked
-    together; rows without an id are only taken with their whole block.
+    together; rows without an id are only taken with their whole block.  `size` gives
+    the words of a row where they are known without its text.
     """
     spark = docs.sparkSession
     parts = [F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
-             F.size(words(F.col(text_col))).cast("long").alias("size")]
+             (F.size(words(F.col(text_col))) if size is None else size).cast("long").alias("size")]
     sized = materialize(docs.select(*parts), fresh_path(spark, "sizes"))
     n_blocks = sized.count() // BLOCK_DOCUMENTS + 1
     block = F.pmod(F.xxhash64(F.lit(seed), "id", "size"), F.lit(n_blocks)).cast("int")
@@ -146,6 +148,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def document_mixture(docs: DataFrame) -> DataFrame:
     """For every document, its source's size and target and the words the mix takes of it."""
-    return mix_sources(docs.select("doc_id", "text", "source")).select(
+    counted = docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("n_words"))
+    return mix_sources(counted, size=F.col("n_words")).select(
         "row.doc_id", "size", "source_size", "target",
         (F.col("size") * F.size("shards")).cast("long").alias("taken"), "shards")
