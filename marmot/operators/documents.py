@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marmot.operators.chunks import chunked_lists
 from marmot.functions.text import terms, utc_date
 from marmot.operators.ranking import positions
 from marmot.sources.documents import id_key, id_order
@@ -60,6 +61,13 @@ def ids_by_birth_year(docs: DataFrame) -> DataFrame:
                           F.col("_keys.text").alias("ids"))
 
 
+def birth_year_id_chunks(docs: DataFrame, size: int = 10_000) -> DataFrame:
+    """Ids per UTC birth year (-1 without birth), in id-ordered lists of at most ``size``."""
+    year = F.coalesce(F.year(utc_date("birth")), F.lit(-1)).alias("year")
+    return chunked_lists(docs.select(year, id_key().alias("id")), "year", "id", size).select(
+        "year", "chunk", "n", F.col("items.text").alias("ids"))
+
+
 def bio_id_range(docs: DataFrame) -> DataFrame:
     """Smallest and largest id in id order."""
     return docs.agg(F.min(id_key()).alias("lo"), F.max(id_key()).alias("hi")).select(

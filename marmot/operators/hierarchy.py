@@ -213,12 +213,33 @@ def siblings(tree_children: DataFrame) -> DataFrame:
 
 
 def subtree_sizes(tree_children: DataFrame) -> DataFrame:
-    """(node_id, descendants, height) for every node of a child-list forest."""
-    below = descendants(tree_children).groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("descendants"), F.max("depth").alias("_deepest"))
+    """(node_id, descendants, height) for every node of a child-list forest.
+
+    Keeps one row per node.  After k rounds a node knows its part of the
+    subtree that lies fewer than 2^k levels below it, and its ancestor 2^k
+    levels up; a round adds the parts of the nodes that name it as that ancestor.
+    """
     edges = edges_from_child_lists(tree_children)
     nodes = tree_children.select("node_id").unionByName(edges.select("node_id")).distinct()
-    return nodes.join(below, "node_id", "left").select(
-        "node_id",
-        F.coalesce("descendants", F.lit(0).cast("bigint")).alias("descendants"),
-        (F.coalesce("_deepest", F.lit(0)) + 1).cast("int").alias("height"))
+    seen = Observation()
+    state = _stash(nodes.join(edges, "node_id", "left").select(
+        "node_id", F.col("parent").alias("above"), F.lit(1).cast("bigint").alias("size"),
+        F.lit(1).alias("height")).observe(
+            seen, F.count(F.lit(1)).alias("nodes"), F.count("above").alias("moving")), "sizes")
+    step, n_nodes = 1, seen.get["nodes"]
+    while seen.get["moving"]:
+        if step > n_nodes:
+            raise CycleError("a node is its own ancestor")
+        below = state.filter(F.col("above").isNotNull()).groupBy(F.col("above").alias("node_id")).agg(
+            F.sum("size").alias("_size"), (F.max("height") + step).alias("_height"))
+        higher = state.select(F.col("node_id").alias("above"), F.col("above").alias("_next"))
+        moved = (state.filter(F.col("above").isNotNull()).join(higher, "above", "left")
+                 .select("node_id", F.col("_next").alias("above"), "size", "height"))
+        seen = Observation()
+        state = _stash(
+            moved.unionByName(state.filter(F.col("above").isNull())).join(below, "node_id", "left")
+            .select("node_id", "above", (F.col("size") + F.coalesce("_size", F.lit(0))).alias("size"),
+                    F.greatest("height", "_height").alias("height"))
+            .observe(seen, F.count("above").alias("moving")), "sizes")
+        step *= 2
+    return state.select("node_id", (F.col("size") - 1).alias("descendants"), "height")

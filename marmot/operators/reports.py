@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marmot.operators.chunks import chunked_lists
 from marmot.functions.text import blank_to_null, trim_blanks, utc_date
 
 MONEY_SUM = "decimal(22,2)"
@@ -303,6 +304,13 @@ def customer_purchase_bags(purchases: DataFrame) -> DataFrame:
     )
 
 
+def customer_purchase_chunks(purchases: DataFrame, size: int = 1000) -> DataFrame:
+    """Each cid's distinct purchases in tid-ordered lists of at most ``size``."""
+    item = F.struct("tid", "total", "num_items", "ts").alias("purchase")
+    return chunked_lists(known_buyer_purchases(purchases).select("cid", item), "cid", "purchase",
+                         size).withColumnRenamed("items", "purchases")
+
+
 def unnest_purchase_bags(bags: DataFrame) -> DataFrame:
     """Flatten purchase lists back to one row per purchase."""
     return bags.select("cid", F.inline("purchases")).select(

@@ -2,7 +2,8 @@
 
 Every job starts from the loaded collection (integer award years, id kind and
 numeric id; ``bios_load`` stores it).  Reports: award_counts,
-award_org_year_counts, distinct_award_orgs, ids_by_birth_year, bio_id_range,
+award_org_year_counts, distinct_award_orgs, ids_by_birth_year,
+birth_year_id_chunks (the same in lists of bounded length), bio_id_range,
 bio_count, bio_with_max_id, contrib_popularity, find_bio_by_name,
 bios_with_contrib, award_after_year(_any), few_awards_or_contrib,
 first_name_regex_sorted, two_awards_in_year, contrib_peers, first_bio_by_org.
@@ -86,6 +87,10 @@ def ids_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.ids_by_birth_year(_docs(spark, base_dir))
 
 
+def birth_year_id_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.birth_year_id_chunks(_docs(spark, base_dir))
+
+
 def bio_id_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.bio_id_range(_docs(spark, base_dir))
 

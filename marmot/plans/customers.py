@@ -20,6 +20,7 @@ that folder and returns the report as a DataFrame.  Copies of a purchase
 * purchases_with_customer / purchases_with_country / purchases_with_name_default —
   purchases enriched from the account table.
 * customer_purchase_bags — each buyer's purchases nested in one list.
+* customer_purchase_chunks — the same in lists of bounded length.
 * union_tagged_records — customers and purchases stacked with a tag.
 * approx_buyers_by_country / approx_total_quantiles — buyers per country and
   median and 90th percentile of totals per country.
@@ -139,6 +140,10 @@ def customer_purchase_bags(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_purchase_bags(_purchases(spark, base_dir))
 
 
+def customer_purchase_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_purchase_chunks(_purchases(spark, base_dir))
+
+
 def union_tagged_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.union_tagged_records(_accounts(spark, base_dir),
                                         _purchases(spark, base_dir))

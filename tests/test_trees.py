@@ -56,3 +56,7 @@ def test_cycle_is_an_error(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "a")], "node_id string, parent string")
     with pytest.raises(h.CycleError):
         h.ancestors(links)
+    lists = spark.createDataFrame([("a", ["b"]), ("b", ["c"]), ("c", ["a"])],
+                                  "node_id string, children array<string>")
+    with pytest.raises(h.CycleError):
+        h.subtree_sizes(lists)
