@@ -1,66 +1,141 @@
 """Lines that follow one template in many documents, and documents without them.
 
-Lines are parsed by a tree of fixed depth: first by their number of words, then
-by their leading words, with numbers and the like generalised.  Only leaves
-that many documents reach can hold a recurring template, so most lines stop
-there.  Within such a leaf a word is constant if many documents have it at its
-place, and a variable field otherwise.  Lines that agree in all constants, and
-have enough of them, follow one template; if that recurs across documents, its
-lines are dropped everywhere.
+Two lines follow one template if they have equally many words and agree in most
+of them, place by place.  A line is cut into one band of neighbouring words more
+than it may have differing words, so two such lines agree in at least one whole
+band.  Lines that share a common band are compared with each other: a line joins
+each template whose first line it agrees with, or starts a template of its own.
+A template that recurs across documents has its lines dropped everywhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from marmot.llm.columns import words
+from marmot.llm.shingles import MIX, STEP, mix
 from marmot.session import fresh_path
 from marmot.sources.materialize import materialize
 
-#: Leading words on the way to a leaf.
-DEPTH = 3
 #: Documents that make a template recur.
 DOCUMENTS = 5
-#: Fewest constant words of a template, and their smallest share of its words.
+#: Fewest words in which lines of a template agree, and their smallest share of its words.
 CONSTANTS, SHARE = 6, 0.7
+#: A line is compared with others in its most common bands, so many at most.
+BANDS = 3
+
+
+def agreeing(sizes: np.ndarray) -> np.ndarray:
+    """In how many places lines of so many words must agree; in all if they are short."""
+    return np.maximum(np.ceil(SHARE * sizes - 1e-9).astype(np.int64), np.minimum(sizes, CONSTANTS))
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """0, 1, 2 and so on for each of the counts."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each line with a 64-bit code of all its words and a 16-bit code of each."""
+    for batch in batches:
+        owners, places, sizes, said = [], [], [], []
+        for row, text in enumerate(batch["text"]):
+            for line, part in enumerate(text.split(b"\n")):
+                words = part.split()
+                if len(words) >= CONSTANTS:
+                    owners.append(row)
+                    places.append(line)
+                    sizes.append(len(words))
+                    said += words
+        codes = np.fromiter(map(xxh3_64_intdigest, said), np.uint64, len(said))
+        sizes = np.array(sizes, np.int64)
+        starts = np.cumsum(sizes) - sizes
+        placed = mix(codes + _places(sizes).astype(np.uint64) * STEP)
+        forms = np.add.reduceat(placed, starts) if len(starts) else placed
+        short = (codes >> np.uint64(48)).astype(np.uint16).tobytes()
+        yield pd.DataFrame({
+            "id": batch["id"].take(owners).array, "copy": batch["copy"].take(owners).array,
+            "line": np.array(places, np.int32), "form": mix(forms + sizes.astype(np.uint64)).view(np.int64),
+            "codes": [short[2 * at: 2 * (at + size)] for at, size in zip(starts.tolist(), sizes.tolist())]})
+
+
+def _cut_bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A key for each band of each line; a line that must agree in all words is one band."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        forms = batch["form"].to_numpy()
+        sizes = batch["codes"].map(len).to_numpy() // 2
+        codes = np.frombuffer(b"".join(batch["codes"]), np.uint16).astype(np.uint64)
+        bands = sizes - agreeing(sizes) + 1
+        starts = np.repeat(np.cumsum(sizes) - sizes, bands) + _places(bands) * np.repeat(sizes, bands) \
+            // np.repeat(bands, bands)
+        placed = mix((codes + np.uint64(1)) * MIX + _places(sizes).astype(np.uint64) * STEP)
+        keys = mix(np.add.reduceat(placed, starts) + np.repeat(sizes, bands).astype(np.uint64)).view(np.int64)
+        yield pd.DataFrame({"band": np.where(np.repeat(bands, bands) == 1, np.repeat(forms, bands), keys),
+                            "form": np.repeat(forms, bands)})
 
 
-def _leaf(said: Column) -> Column:
-    """Hash of the number of words and of the leading words, digits generalised."""
-    lead = F.regexp_replace(F.array_join(F.slice(said, 1, DEPTH), " "), "[^ ]*[0-9][^ ]*", "<*>")
-    return F.xxhash64(F.size(said), lead)
+def _join_templates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The templates of each line, as band and number; lines come ordered by band and size."""
+    current, first = None, []
+    for batch in batches:
+        bands, forms, codes = batch["band"].to_numpy(), batch["form"].to_numpy(), batch["codes"].tolist()
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
+        cuts = np.flatnonzero((np.diff(bands) != 0) | (np.diff(sizes) != 0)) + 1
+        found = []
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)] if codes else []):
+            if (bands[start], sizes[start]) != current:
+                current, first = (bands[start], sizes[start]), []
+            said = np.frombuffer(b"".join(codes[start:end]), np.uint16).reshape(end - start, -1)
+            least, alone, number = agreeing(sizes[start]), np.ones(end - start, bool), 0
+            while number < len(first) or alone.any():
+                if number == len(first):
+                    first.append(said[alone.argmax()].copy())
+                joins = np.count_nonzero(said == first[number], axis=1) >= least
+                alone &= ~joins
+                found.append((start + np.flatnonzero(joins), number))
+                number += 1
+        rows = np.concatenate([np.empty(0, np.int64), *[rows for rows, _ in found]])
+        yield pd.DataFrame({"band": bands[rows], "form": forms[rows], "number": np.repeat(
+            np.array([number for _, number in found], np.int32), [len(rows) for rows, _ in found])})
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     documents: int = DOCUMENTS) -> DataFrame:
-    """`id` and `line` (from 0) of every line whose template recurs in `documents` documents.
+    """`id`, `copy` and `line` (from 0) of every line whose template recurs in `documents` documents.
 
-    Lines of fewer than CONSTANTS words have no template.  Rows without an id or
-    text have no lines; rows that share an id count as one document.
+    `copy` is the hash of the row's text.  Lines of fewer than CONSTANTS words
+    have no template.  Rows without an id or text have no lines; rows that share
+    an id count as one document.
     """
-    spark = docs.sparkSession
-    lines = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "said"))
-             .where("id is not null").withColumn("said", words(F.col("said")))
-             .where(F.size("said") >= CONSTANTS).withColumn("leaf", _leaf(F.col("said"))))
-    leaves = materialize(lines.groupBy("leaf", "id").agg(F.lit(1)).groupBy("leaf").count()
-                         .where(F.col("count") >= documents).select("leaf"), fresh_path(spark, "leaves"))
-    codes = F.transform("said", lambda word, at: F.xxhash64(at, word))
-    held = materialize(lines.join(leaves, "leaf").select("id", "line", "leaf", codes.alias("codes")),
-                       fresh_path(spark, "leaf-lines"))
-    fields = held.select("id", "line", "leaf", F.explode("codes").alias("code"))
-    # Copies of a line within a document are rare; each counts towards its words here, not below.
-    constant = fields.groupBy("leaf", "code").count().where(F.col("count") >= documents).drop("count")
-    kept = (fields.join(constant, ["leaf", "code"]).groupBy("id", "line", "leaf")
-            .agg(F.bit_xor("code").alias("template"), F.count("*").alias("constants")))
-    size = held.select("id", "line", F.size("codes").alias("size"))
+    spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),
+                        F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null")
+    lines = materialize(texts.mapInPandas(
+        _read_lines, f"id {kind}, copy long, line int, form long, codes binary"), fresh_path(spark, "lines"))
+    bands = lines.select("form", "codes").mapInPandas(_cut_bands, "band long, form long")
+    common = (bands.withColumn("lines", F.count("*").over(Window.partitionBy("band")))
+              .where(F.col("lines") >= documents).groupBy("form")
+              .agg(F.collect_set(F.struct("lines", "band")).alias("bands"))
+              .select("form", F.slice(F.sort_array("bands", asc=False), 1, BANDS)["band"].alias("bands")))
+    common = materialize(common, fresh_path(spark, "common-bands"))
+    compared = (lines.join(common, "form").groupBy("form")
+                .agg(F.first("codes").alias("codes"), F.first("bands").alias("bands"), F.count("*").alias("lines"))
+                .select("form", "codes", "lines", F.explode("bands").alias("band")))
     followed = materialize(
-        kept.where(F.col("constants") >= CONSTANTS).join(size, ["id", "line"])
-        .where(F.col("constants") >= SHARE * F.col("size")).select("id", "line", "leaf", "template"),
+        compared.repartition("band").sortWithinPartitions("band", F.length("codes"), F.desc("lines"), "form")
+        .select("band", "form", "codes").mapInPandas(_join_templates, "band long, form long, number int"),
         fresh_path(spark, "templates"))
-    recurring = (followed.groupBy("leaf", "template", "id").agg(F.lit(1)).groupBy("leaf", "template").count()
-                 .where(F.col("count") >= documents).drop("count"))
-    return followed.join(recurring, ["leaf", "template"], "left_semi").select("id", "line").distinct()
+    recurring = (lines.select("id", "form").join(followed, "form").groupBy("band", "number", "id").agg(F.lit(1))
+                 .groupBy("band", "number").count().where(F.col("count") >= documents))
+    forms = followed.join(recurring, ["band", "number"], "left_semi").select("form").distinct()
+    return lines.join(forms, "form", "left_semi").select("id", "copy", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,9 +144,10 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A text that loses nothing stays as it is, null included.
     """
-    dropped = recurring_lines(docs, id_col, text_col, documents).groupBy("id") \
+    dropped = recurring_lines(docs, id_col, text_col, documents).groupBy("id", "copy") \
         .agg(F.sort_array(F.collect_list("line")).alias("dropped"))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(dropped, "id", "left")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text")) \
+        .join(dropped, ["id", "copy"], "left")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("dropped", at)), "\n")
     return rows.select(

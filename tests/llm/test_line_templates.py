@@ -37,5 +37,26 @@ def test_templates_go_and_prose_stays(spark):
     assert found[102].dropped == found[103].dropped == found[None].dropped == []
 
 
+def dropped_lines(spark, rows):
+    table = spark.createDataFrame([(k, text, None, None) for k, text in rows], SCHEMA)
+    return [r.dropped for r in drop_recurring_lines(table).orderBy("doc_id").collect()]
+
+
+def test_copies_with_a_changed_word_go_with_their_passage(spark):
+    draw = random.Random(14)
+    passage = draw.choices([f"w{k}" for k in range(500)], k=30)
+    texts = [" ".join(passage)] * 6
+    for at in range(30):
+        texts.append(" ".join(passage[:at] + ["changed"] + passage[at + 1:]))
+    texts.append(" ".join(passage[:15] + [f"other{k}" for k in range(15)]))
+    assert dropped_lines(spark, enumerate(texts)) == [[0]] * 36 + [[]]
+
+
+def test_fields_stay_fields_however_many_lines_there_are(spark):
+    texts = [f"Updated on {day} at {hour} by the desk of the harbour office"
+             for day in ("Monday", "Tuesday", "Friday") for hour in range(10)] * 10
+    assert dropped_lines(spark, enumerate(texts)) == [[0]] * 300
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
