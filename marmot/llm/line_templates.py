@@ -24,7 +24,8 @@ from marmot.sources.materialize import materialize
 
 #: Documents that make a template recur.
 DOCUMENTS = 5
-#: Fewest words in which lines of a template agree, and their smallest share of its words.
+#: Words in which lines of a template agree at least, or all if they have fewer, and
+#: the smallest share of their words.
 CONSTANTS, SHARE = 6, 0.7
 #: A line is compared with others in its most common bands, so many at most.
 BANDS = 3
@@ -47,7 +48,7 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row, text in enumerate(batch["text"]):
             for line, part in enumerate(text.split(b"\n")):
                 words = part.split()
-                if len(words) >= CONSTANTS:
+                if words:
                     owners.append(row)
                     places.append(line)
                     sizes.append(len(words))
@@ -110,9 +111,9 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     documents: int = DOCUMENTS) -> DataFrame:
     """`id`, `copy` and `line` (from 0) of every line whose template recurs in `documents` documents.
 
-    `copy` is the hash of the row's text.  Lines of fewer than CONSTANTS words
-    have no template.  Rows without an id or text have no lines; rows that share
-    an id count as one document.
+    `copy` is the hash of the row's text.  Lines without words have no
+    template, and short ones must agree in all words.  Rows without an id or text
+    have no lines; rows that share an id count as one document.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),

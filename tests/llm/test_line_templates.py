@@ -58,5 +58,10 @@ def test_fields_stay_fields_however_many_lines_there_are(spark):
     assert dropped_lines(spark, enumerate(texts)) == [[0]] * 300
 
 
+def test_short_lines_go_if_they_recur_in_all_words(spark):
+    texts = [f"All rights reserved.\n\nPage {k} of many\nEnd" for k in range(5)] + ["All rights granted.\n\n"]
+    assert dropped_lines(spark, enumerate(texts)) == [[0, 3]] * 5 + [[]]
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
