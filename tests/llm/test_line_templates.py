@@ -63,5 +63,14 @@ def test_short_lines_go_if_they_recur_in_all_words(spark):
     assert dropped_lines(spark, enumerate(texts)) == [[0, 3]] * 5 + [[]]
 
 
+def test_repeated_rows_count_once_and_rows_of_one_id_keep_their_own_lines(spark):
+    same = "The ferry to the island leaves at"
+    texts = [(k, f"{same} {k} past {k + 50} from pier {k + 90} with {k + 70} aboard") for k in range(4)]
+    rows = texts * 6 + [(k, f"Notice for every page\nOnly here {k}") for k in range(10, 15)] + [(10, "Another text")]
+    found = drop_recurring_lines(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA)).collect()
+    assert len(found) == len(rows)
+    assert all(r.dropped == ([0] if r.text.startswith("Only") else []) for r in found)
+
+
 def test_no_documents(spark):
     assert drop_recurring_lines(spark.createDataFrame([], SCHEMA)).collect() == []
