@@ -3,9 +3,12 @@
 The patterns find keyword assignments, access keys and long hexadecimal runs.
 Every other long run of token characters with a digit is a candidate.  A
 convolutional network over characters reads the candidate with its surrounding
-context and decides.  It is trained in NumPy on findings of the patterns in a
-bounded sample of documents, calibrated on findings held back, and its
-threshold is the highest that still finds the wanted share of those.
+context and decides.  It is trained in NumPy on a bounded sample of examples.
+Positives are the patterns' findings, also moved to ordinary prose, away from
+their keyword; negatives are runs that are plainly numbers, paths or joined
+words.  Whatever else no pattern finds has no label.  The network is calibrated
+on examples held back, and its threshold is the highest that still finds the
+wanted share of held-back secrets in prose, where no keyword gives them away.
 """
 
 from __future__ import annotations
@@ -13,12 +16,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -26,6 +31,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS, HEX = re.compile("AKIA[A-Z0-9]{12,}"), re.compile("[0-9a-f]{32,}")
 #: A whole run of token characters, 16 or more, that holds a digit.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: A run that is only numbers and words, joined or in a path.
+HARMLESS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]{0,4}|[A-Z]{2,}|[0-9]+)(?:[+/_=-]+|$))+")
+PROSE = re.compile(r"[A-Za-z]{3,12}(?= )")
 KINDS = ["assign", "access", "hex", "learned"]
 
 #: Characters of a candidate that one reading covers, and of context on either side.
@@ -57,6 +65,45 @@ def readings(text: str, start: int, end: int) -> np.ndarray:
     return np.array(rows, np.int16)
 
 
+class Example(NamedTuple):
+    """A run to learn from; `group` is a secret in its place, one in prose, a number, or words."""
+
+    group: int
+    run: str
+    codes: bytes
+
+
+IN_PLACE, IN_PROSE, NUMBER, WORDS = range(4)
+
+
+def examples(text: str) -> Iterator[Example]:
+    """Labelled runs of a text, and some of its words joined to a harmless run."""
+    known = base_spans(text)
+    prose = [m for m in islice(PROSE.finditer(text), 64)
+             if not any(start <= m.end() and m.start() < end for start, _, end in known)]
+
+    def in_prose(group: int, run: str, turn: int) -> Example:
+        at = prose[turn % len(prose)].end() + 1 if prose else 0
+        around = (text[max(0, at - CONTEXT):at], text[at:at + CONTEXT]) if prose else ("", "")
+        whole = f"{around[0]}{run} {around[1]}"
+        return Example(group, run, readings(whole, len(around[0]), len(around[0]) + len(run))[0].tobytes())
+
+    for turn, (start, kind, end) in enumerate(known):
+        run = text[start:end]
+        if kind == 0:
+            run = ASSIGN.match(run)[2]
+        if CANDIDATE.fullmatch(run) and not HARMLESS.fullmatch(run):
+            yield Example(IN_PLACE, run, readings(text, start, end)[0].tobytes())
+            yield in_prose(IN_PROSE, run, turn)
+    for start, end in candidates(text, known):
+        run = text[start:end]
+        if HARMLESS.fullmatch(run):
+            yield Example(WORDS if re.search("[a-zA-Z]", run) else NUMBER, run, readings(text, start, end)[0].tobytes())
+    if len(prose) >= 4:
+        joined = "-_/"[len(text) % 3].join([*(m[0] for m in prose[:4]), str(len(text))])
+        yield in_prose(WORDS, joined, len(text))
+
+
 class Network(NamedTuple):
     """One convolution over characters, the highest response of each filter, a logistic unit."""
 
@@ -81,11 +128,16 @@ class Network(NamedTuple):
 
 
 def train(codes: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 128,
-          rate: float = 0.01, seed: int = 1) -> Network:
-    """Fit by Adam on four fifths of the examples; calibrate and set the threshold on the rest."""
+          rate: float = 0.01, seed: int = 1, hold: np.ndarray | None = None) -> Network:
+    """Fit by Adam on four fifths of the examples; calibrate and set the threshold on the rest.
+
+    `hold` says which examples are the rest; by default they are drawn.
+    """
     draw = np.random.default_rng(seed)
     order = draw.permutation(len(labels))
     held, fit = order[: len(order) // 5 + 1], order[len(order) // 5 + 1:]
+    if hold is not None:
+        held, fit = order[hold[order]], order[~hold[order]]
     if len(set(labels[fit])) < 2 or not labels[held].any():
         held = fit = order
     sides = [fit[labels[fit] == side] for side in (0, 1)]
@@ -128,32 +180,30 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            known = base_spans(text)
-            spans = [(start, end, 1) for start, _, end in known] + [(*c, 0) for c in candidates(text, known)]
-            rows += [(readings(text, start, end)[0].tobytes(), label) for start, end, label
-                     in sorted(spans)[:MOST_PER_DOCUMENT]]
-        yield pd.DataFrame(rows, columns=["codes", "label"])
+        rows = [(one.group, xxh3_64_intdigest(one.run.encode()) >> 1, one.codes)
+                for text in batch["text"] for one in islice(examples(text), MOST_PER_DOCUMENT)]
+        yield pd.DataFrame(rows, columns=["group", "run", "codes"])
 
 
 def learn_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Network | None:
-    """Train on the patterns' findings in a bounded sample; None if one label is missing."""
+    """Train on labelled runs of a bounded sample; None if one label is missing."""
     total = docs.count()
     sampled = F.pmod(F.xxhash64(id_col), F.lit(max(total, SAMPLE_DOCUMENTS))) < SAMPLE_DOCUMENTS
     found = (docs.where(sampled & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-             .mapInPandas(_examples, "codes binary, label int").collect())
-    labels = np.array([row["label"] for row in found])
-    if len(set(labels.tolist())) < 2:
-        return None
-    found = [found[k] for k in np.lexsort([[hash_of(row["codes"]) for row in found], labels])]
-    return train(np.stack([np.frombuffer(row["codes"], np.int16) for row in found]),
-                 np.array([row["label"] for row in found]))
+             .mapInPandas(_examples, "group int, run long, codes binary").collect())
+    return learn(sorted((row["group"], row["run"], bytes(row["codes"])) for row in found))
 
 
-def hash_of(codes: bytes) -> int:
-    """An order for examples that does not depend on how they arrive."""
-    return int.from_bytes(codes[::7][:7], "little")
+def learn(found: list[tuple[int, int, bytes]]) -> Network | None:
+    """Train on (group, hash of the run, codes), with a fifth of the runs held back."""
+    groups, runs = np.array([one[0] for one in found]), np.array([one[1] for one in found])
+    labels = (groups <= IN_PROSE).astype(int)
+    if len(set(labels.tolist())) < 2:
+        return None
+    hold = runs % 5 == 0
+    use = ~hold | (groups != IN_PLACE)  # held-back secrets are judged without their keyword
+    codes = np.stack([np.frombuffer(one[2], np.int16) for one in found])
+    return train(codes[use], labels[use], hold=hold[use])
 
 
 def _scan(batches: Iterator[pd.DataFrame], network: Network | None) -> Iterator[pd.DataFrame]:

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from marmot.llm.secret_scan import PIECE, find_secrets, readings, secret_report, train
+from marmot.llm.secret_scan import PIECE, find_secrets, learn_secrets, readings, secret_report, train
 
 SCHEMA = "doc_id long, text string, spans string, id long"
 BASE = [
@@ -64,6 +64,33 @@ def test_network_tells_random_keys_from_words_on_unseen_examples():
     assert said[labels[800:] == 1].mean() > 0.95 and said[labels[800:] == 0].mean() < 0.05
 
 
+def made_up_corpus(draw, count):
+    """Invented prose with made-up keys after a keyword, and harmless numbers, paths and names."""
+    words = "harbour report boats nets crew morning quiet rain island ferry letter window garden".split()
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    prose = lambda: " ".join(draw.choices(words, k=12))
+    key = lambda: "1" + "".join(draw.choices(letters, k=draw.randint(20, 50)))
+    harmless = lambda: draw.choice(["-", "/", "_"]).join(draw.choices(words, k=4)) + f"-{draw.randint(1, 9999)}"
+    number = lambda: "".join(draw.choices("0123456789", k=16))
+    return prose, key, harmless, number, [
+        f"{prose()} {draw.choice(['token', 'password'])} = {key()} {prose()} {harmless()} {prose()} {number()} {prose()}"
+        for _ in range(count)]
+
+
+def test_keys_that_no_pattern_matches_are_found(spark):
+    draw = random.Random(15)
+    prose, key, harmless, number, texts = made_up_corpus(draw, 400)
+    # Made-up service keys without a keyword stand in the same documents, so they must not count as harmless.
+    texts = [f"{text} {key()} {prose()}" for text in texts]
+    network = learn_secrets(spark.createDataFrame([(k, t, None, None) for k, t in enumerate(texts)], SCHEMA))
+    bare = [f"{prose()} {key()} {prose()}" for _ in range(300)]
+    plain = [f"{prose()} {draw.choice([harmless, number])()} {prose()}" for _ in range(300)]
+    rows = [(k, text, None, None) for k, text in enumerate(bare + plain)]
+    found = {r.doc_id for r in find_secrets(spark.createDataFrame(rows, SCHEMA), network).collect() if r.spans}
+    assert not any(plain_spans(text) for text in bare)
+    assert len([k for k in found if k < 300]) > 0.95 * 300 and len([k for k in found if k >= 300]) < 0.05 * 300
+
+
 def test_long_candidates_are_read_to_their_end_and_no_rows(spark):
     assert len(readings("x" * 1000, 0, 1000)) == -(-1000 // PIECE)
     assert find_secrets(spark.createDataFrame([], SCHEMA), None).collect() == []
