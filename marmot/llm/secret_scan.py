@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from marmot.session import fresh_path
+from marmot.sources.materialize import materialize
+
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
@@ -39,8 +42,8 @@ KINDS = ["assign", "access", "hex", "learned"]
 #: Characters of a candidate that one reading covers, and of context on either side.
 PIECE, CONTEXT = 64, 24
 WIDTH, FILTERS, ALPHABET = 5, 16, 129
-#: Documents in the training sample, about, and the most examples that one of them gives.
-SAMPLE_DOCUMENTS, MOST_PER_DOCUMENT = 5000, 8
+#: Most examples of each group that the network learns from.
+SAMPLE = 3000
 RECALL = 0.99
 
 
@@ -179,19 +182,30 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
 
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The SAMPLE runs of each group with the smallest hashes; one example for each run."""
+    kept: list[dict[int, bytes]] = [{} for _ in range(WORDS + 1)]
+    last = [2**63] * len(kept)
     for batch in batches:
-        rows = [(one.group, xxh3_64_intdigest(one.run.encode()) >> 1, one.codes)
-                for text in batch["text"] for one in islice(examples(text), MOST_PER_DOCUMENT)]
-        yield pd.DataFrame(rows, columns=["group", "run", "codes"])
-
-
-def learn_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Network | None:
-    """Train on labelled runs of a bounded sample; None if one label is missing."""
-    total = docs.count()
-    sampled = F.pmod(F.xxhash64(id_col), F.lit(max(total, SAMPLE_DOCUMENTS))) < SAMPLE_DOCUMENTS
-    found = (docs.where(sampled & F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
-             .mapInPandas(_examples, "group int, run long, codes binary").collect())
-    return learn(sorted((row["group"], row["run"], bytes(row["codes"])) for row in found))
+        for text in batch["text"]:
+            for group, run, codes in examples(text):
+                code = xxh3_64_intdigest(run.encode()) >> 1
+                if code <= last[group]:
+                    kept[group][code] = min(codes, kept[group].get(code, codes))
+                    if len(kept[group]) >= 2 * SAMPLE:
+                        kept[group] = dict(sorted(kept[group].items())[:SAMPLE])
+                        last[group] = max(kept[group])
+    yield pd.DataFrame([(group, code, codes) for group, found in enumerate(kept)
+                        for code, codes in sorted(found.items())[:SAMPLE]], columns=["group", "run", "codes"])
+
+
+def learn_secrets(docs: DataFrame, text_col: str = "text") -> Network | None:
+    """Train on a bounded sample of the labelled runs of all texts; None if one label is missing."""
+    found = materialize(
+        docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text"))
+        .mapInPandas(_examples, "group int, run long, codes binary"), fresh_path(docs.sparkSession, "secret-examples"))
+    sample = [row for group in range(WORDS + 1) for row in found.where(F.col("group") == group)
+              .groupBy("group", "run").agg(F.min("codes").alias("codes")).orderBy("run").limit(SAMPLE).collect()]
+    return learn([(row["group"], row["run"], bytes(row["codes"])) for row in sample])
 
 
 def learn(found: list[tuple[int, int, bytes]]) -> Network | None:

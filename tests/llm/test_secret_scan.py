@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from marmot.llm import secret_scan
 from marmot.llm.secret_scan import PIECE, find_secrets, learn_secrets, readings, secret_report, train
 
 SCHEMA = "doc_id long, text string, spans string, id long"
@@ -91,6 +92,25 @@ def test_keys_that_no_pattern_matches_are_found(spark):
     assert len([k for k in found if k < 300]) > 0.95 * 300 and len([k for k in found if k >= 300]) < 0.05 * 300
 
 
+def test_rare_secrets_are_learnt_from_and_the_sample_is_bounded(spark, monkeypatch):
+    draw = random.Random(16)
+    prose, key, _, _, texts = made_up_corpus(draw, 3)
+    rows = [(k, f"{prose()} {k}", None, None) for k in range(30_000)] + [(k, t, None, None) for k, t in enumerate(texts)]
+    assert learn_secrets(spark.createDataFrame(rows, SCHEMA))
+    taken = []
+    monkeypatch.setattr(secret_scan, "learn", taken.extend)
+    monkeypatch.setattr(secret_scan, "SAMPLE", 20)
+    many = [(None, f"{prose()} token = {key()} {prose()}", None, None) for _ in range(500)]  # made-up keys
+    learn_secrets(spark.createDataFrame(many, SCHEMA))
+    assert len(taken) <= 80 and sum(group == secret_scan.IN_PROSE for group, _, _ in taken) == 20
+
+
+def test_plain_runs_are_told_from_random_ones_however_long():
+    harmless = secret_scan.HARMLESS.fullmatch
+    assert harmless("src/main/java/HttpServer2") and harmless("4111-1111-1111-1111") and harmless("harbour_report-2024")
+    assert not harmless("a" * 50_000 + "1b") and not harmless("aB3dE5fG7hJ9kL1mN")
+
+
 def test_long_candidates_are_read_to_their_end_and_no_rows(spark):
     assert len(readings("x" * 1000, 0, 1000)) == -(-1000 // PIECE)
     assert find_secrets(spark.createDataFrame([], SCHEMA), None).collect() == []
