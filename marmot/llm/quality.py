@@ -1,8 +1,8 @@
 """Line-first cleaning: drop failing lines, then documents that lose too much.
 
 Every line is judged on its own.  It fails if it is a navigation bar, is full
-of symbols, shouts, repeats a few words over and over, or is a boilerplate
-notice.  Lines without any word count for nothing.  What is left is the clean
+of symbols, shouts, repeats a few words over and over, or is for a good
+part a boilerplate notice.  Lines without any word count for nothing.  What is left is the clean
 text; a document whose failing lines hold more than a given share of its
 characters is rejected.
 """
@@ -18,6 +18,8 @@ SYMBOLS, BARS = "#*$%&|<>", "|»›"
 #: Notices that a site puts on every page, in lower case.
 BOILERPLATE = ["all rights reserved", "accept cookies", "cookie policy", "enable javascript",
                "lorem ipsum", "privacy policy", "sign up for our newsletter", "terms of use"]
+#: Share of a line's words that its notices must make up for the line to fail.
+LEAST_NOTICE = 0.2
 #: Most bars, symbols and exclamation marks per word, and fewest different words per word.
 MOST_BARS, MOST_SYMBOLS, MOST_SHOUTS, LEAST_VARIETY = 0.3, 0.6, 0.5, 0.25
 #: A long line needs no more different words than this, however long it is.
@@ -46,7 +48,13 @@ def _line_fails(one: Column, marks: Column, notice: Column) -> Column:
     mixed = marks & ((count_of(line, SYMBOLS) > MOST_SYMBOLS * n) | (n >= LONG_LINE) & (
         (count_of(line, BARS) > MOST_BARS * n) | (count_of(line, "!") > MOST_SHOUTS * n)))
     dull = (n >= LONG_LINE) & (F.size(F.array_distinct(one["words"])) < F.least(LEAST_VARIETY * n, F.lit(FEW_WORDS)))
-    return mixed | dull | notice & F.lower(line).rlike("|".join(BOILERPLATE))
+    return mixed | dull | notice & (_notice_words(F.lower(line)) >= F.greatest(LEAST_NOTICE * n, F.lit(1)))
+
+
+def _notice_words(line: Column) -> Column:
+    """Number of words of a lower-case line that belong to notices."""
+    found = F.regexp_extract_all(line, F.lit("(" + "|".join(BOILERPLATE) + ")"))
+    return F.aggregate(found, F.lit(0), lambda total, phrase: total + F.size(F.split(phrase, " ")))
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", most_lost: float = MOST_LOST) -> DataFrame:

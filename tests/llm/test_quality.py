@@ -48,5 +48,15 @@ def test_failing_lines_go_and_documents_that_lose_too_much(spark):
     assert found[4].clean_text is None and found[8].clean_text == prose * 3
 
 
+def test_an_article_that_mentions_a_notice_keeps_its_text(spark):
+    article = " ".join(f"word{k}" for k in range(60))
+    texts = [f"{article} a privacy policy {article}", f"{article} All rights reserved.",
+             f"{article}\nRead our privacy policy and terms of use.", f"{article}\n© 2020 Example Ltd. All rights reserved."]
+    rows = [(k, text, None, None) for k, text in enumerate(texts)]
+    found = {r.row.doc_id: r for r in clean_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(r.accepted for r in found.values())
+    assert [found[k].clean_text for k in range(4)] == [*texts[:2], article, article]
+
+
 def test_no_documents(spark):
     assert document_quality(spark.createDataFrame([], SCHEMA)).collect() == []
