@@ -1,7 +1,7 @@
 """Benchmark passages inside documents, found by fingerprints of item-sized windows.
 
 Every benchmark item gets a 128-bit SimHash of its five-word shingles, weighted
-by how few items share them.  Fingerprints are indexed in eight blocks of 16
+by how few different item texts share them in the whole benchmark.  Fingerprints are indexed in eight blocks of 16
 bits, each also under all values up to three bits away: two fingerprints within
 31 bits agree so far in at least one block, so none within that radius is
 missed.  In a document, a window of an item's length is fingerprinted wherever
@@ -23,9 +23,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from marmot.llm.licenses import TO_WORDS
 from marmot.llm.shingles import MIX, SHINGLE_WORDS, mix, shingle_codes
+from marmot.session import fresh_path
+from marmot.sources.materialize import materialize
 
 BLOCKS, BLOCK_BITS, NEAR_BITS = 8, 16, 3
 RADIUS = BLOCKS * (NEAR_BITS + 1) - 1
@@ -43,11 +46,15 @@ def simhash(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray, weight_of) -> float:
-    """Sum of the smaller over sum of the larger weighted counts of two code lists."""
+    """Sum of the smaller over sum of the larger weighted counts of two code lists.
+
+    Codes that only `a` has weigh as much as those of `b` on average.
+    """
     codes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
     in_a = np.bincount(place[: len(a)], minlength=len(codes))
     in_b = np.bincount(place[len(a):], minlength=len(codes))
     weights = weight_of(codes)
+    weights = np.where(in_b > 0, weights, weights @ in_b / len(b))
     return float(weights @ np.minimum(in_a, in_b) / (weights @ np.maximum(in_a, in_b)))
 
 
@@ -56,9 +63,13 @@ def item_words(text: bytes | None) -> list[bytes]:
 
 
 class PassageIndex:
-    """Finds windows of a text that are similar to one of the items."""
+    """Finds windows of a text that are similar to one of the items.
 
-    def __init__(self, items: Sequence[tuple[object, bytes | None]]) -> None:
+    `shared` has the number of different item texts that hold a shingle, for
+    those that more than one holds.
+    """
+
+    def __init__(self, items: Sequence[tuple[object, bytes | None]], shared: dict[int, int] | None = None) -> None:
         words = {item: item_words(text) for item, text in items}
         self.names = [item for item, said in words.items() if said]
         self.codes = [shingle_codes(words[item]) for item in self.names]
@@ -69,8 +80,8 @@ class PassageIndex:
         offsets = np.concatenate([np.empty(0, np.int64), *[np.arange(len(c)) for c in self.codes]])
         order = np.argsort(found, kind="stable")
         self.found, self.owners, self.offsets = found[order], owners[order], offsets[order].astype(np.int64)
-        held = np.unique(np.stack([found, owners.astype(np.uint64)]), axis=1)[0]
-        self.known, self.holders = np.unique(held, return_counts=True)
+        self.known = np.unique(found)
+        self.weights = np.array([1 / (shared or {}).get(code, 1) for code in self.known.view(np.int64).tolist()])
         self.prints = np.array([simhash(c, self.weight(c)) for c in self.codes],
                                np.uint16).reshape(-1, BLOCKS)
         self.near = []
@@ -81,9 +92,10 @@ class PassageIndex:
                               ranked // len(NEAR_MASKS)))
 
     def weight(self, codes: np.ndarray) -> np.ndarray:
-        """One over the number of items that hold a shingle; 1 for one that none holds."""
+        """One over the number of item texts that hold a shingle; the mean of the others if none does."""
         at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
-        return np.where(self.known[at] == codes, 1 / self.holders[at], 1.0)
+        held, weights = self.known[at] == codes, self.weights[at]
+        return weights if held.all() else np.where(held, weights, weights[held].mean() if held.any() else 1.0)
 
     def within_radius(self, window: np.ndarray) -> np.ndarray:
         """Items whose fingerprints differ from the window's in at most RADIUS bits."""
@@ -121,9 +133,29 @@ class PassageIndex:
         return [(self.names[k], -start, similar) for k, (similar, start) in sorted(best.items())]
 
 
+def _item_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each shingle of a text once, with a code of the text's words."""
+    for batch in batches:
+        for whole, text in zip(batch["whole"], batch["text"]):
+            words = item_words(text)
+            yield pd.DataFrame({"code": np.unique(shingle_codes(words)).view(np.int64)}).assign(
+                whole=whole, said=xxh3_64_intdigest(b" ".join(words)) >> 1)
+
+
+def with_shared_shingles(queries: DataFrame) -> DataFrame:
+    """Add `shared`: those shingles of each text that others hold too, with the number of holders."""
+    coded = queries.withColumn("whole", F.xxhash64("text"))
+    shingles = coded.select("whole", "text").where("text is not null").distinct() \
+        .mapInPandas(_item_shingles, "code long, whole long, said long")
+    holders = shingles.groupBy("code").agg(F.count_distinct("said").alias("holders")).where("holders > 1")
+    shared = shingles.join(holders, "code").groupBy("whole").agg(
+        F.collect_list(F.struct("code", "holders")).alias("shared"))
+    return coded.join(shared, "whole", "left").select("item", "text", "shared")
+
+
 def _search(batches: Iterator[pd.DataFrame], items: list[tuple[object, bytes | None]],
-            percent: int) -> Iterator[pd.DataFrame]:
-    index = PassageIndex(items)
+            shared: dict[int, int], percent: int) -> Iterator[pd.DataFrame]:
+    index = PassageIndex(items, shared)
     for batch in batches:
         found = [(doc, *leak) for doc, text in zip(batch["id"].astype(object), batch["text"])
                  for leak in index.search(text, percent)]
@@ -139,13 +171,16 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """
     queries = items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text")) \
         .groupBy("item").agg(F.min("text").alias("text"))
+    queries = materialize(with_shared_shingles(queries), fresh_path(docs.sparkSession, "benchmark-items"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     blocks = queries.count() // ITEMS_AT_ONCE + 1
     kinds = [table.schema[name].dataType.simpleString() for table, name in ((docs, id_col), (items, item_col))]
     found = []
     for block in range(blocks):
         part = queries.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
+        named = sorted(((row["item"], row["text"]) for row in part), key=str)
+        shared = {one["code"]: one["holders"] for row in part for one in row["shared"] or []}
         found.append(texts.mapInPandas(
-            partial(_search, items=sorted(map(tuple, part), key=str), percent=percent),
+            partial(_search, items=named, shared=shared, percent=percent),
             f"id {kinds[0]}, item {kinds[1]}, first_word long, similarity double"))
     return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_col, "item": item_col})

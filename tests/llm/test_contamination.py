@@ -44,6 +44,24 @@ def test_planted_passages_are_found_and_nothing_else(spark, monkeypatch):
         assert len(found) == len(want) and all(0.8 <= r.similarity <= 1 for r in found)
 
 
+def test_items_with_the_same_text_are_found_as_one_alone_would_be(spark, monkeypatch):
+    draw = random.Random(10)
+    words = [f"w{k}" for k in range(3000)]
+    item, start = draw.choices(words, k=60), draw.choices(words, k=20)
+    half_shared = [" ".join(start + draw.choices(words, k=40)) for _ in range(30)]
+    queries = [(k, " ".join(item), None) for k in range(2)] + [(k + 2, text, None) for k, text in enumerate(half_shared)]
+    other = half_shared[0].split()
+    docs = [(1, " ".join([*item[:30], "changed", *item[31:]]), None, None),
+            (2, " ".join([*other[:40], "changed", *other[41:]]), None, None)]
+    results = []
+    for at_once in (1000, 4):
+        monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", at_once)
+        found = benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(queries, ITEMS)).collect()
+        results.append(sorted((r.doc_id, r.item_id, r.first_word, round(r.similarity, 9)) for r in found))
+    assert results[0] == results[1]
+    assert [row[:3] for row in results[0]][:2] == [(1, 0, 0), (1, 1, 0)]
+
+
 def test_index_returns_every_fingerprint_within_the_radius():
     _, items, _ = made_up_corpus()
     index, draw = PassageIndex([(k, text.encode()) for k, text in enumerate(items)]), np.random.default_rng(9)
