@@ -12,6 +12,7 @@ from marmot.llm.line_templates import drop_recurring_lines
 from marmot.llm.mixture import document_mixture
 from marmot.llm.near_duplicates import near_duplicates
 from marmot.llm.quality import document_quality
+from marmot.llm.quality_model import quality_scores
 from marmot.llm.secret_scan import secret_report
 from marmot.llm.shards import document_shards
 from marmot.llm.token_counts import count_tokens, read_pieces
@@ -66,3 +67,8 @@ def documents_without_templates(spark: SparkSession, base_dir: str) -> DataFrame
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(documents(spark, base_dir))
+
+
+def learned_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score of every document by a classifier that learns from the labelled ones."""
+    return quality_scores(documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "labels")))
