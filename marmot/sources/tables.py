@@ -94,6 +94,14 @@ TEXT_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+QUERY_WINDOWS = T.StructType([
+    T.StructField("window_id", T.LongType(), False),
+    T.StructField("x1", T.IntegerType()),
+    T.StructField("y1", T.IntegerType()),
+    T.StructField("x2", T.IntegerType()),
+    T.StructField("y2", T.IntegerType()),
+])
+
 SCHEMAS = {
     "accounts": ACCOUNTS,
     "purchases": PURCHASES,
@@ -105,6 +113,7 @@ SCHEMAS = {
     "tree_links": TREE_LINKS,
     "tree_children": TREE_CHILDREN,
     "text_lines": TEXT_LINES,
+    "query_windows": QUERY_WINDOWS,
 }
 
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["accounts", "purchases", "geo_points", "rects", "init_centers", "record_lines",
-          "bios", "tree_links", "tree_children", "text_lines"]
+          "bios", "tree_links", "tree_children", "text_lines",
+          "query_windows"]
 
 
 def duck(base_dir: str, sql: str):
