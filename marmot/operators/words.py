@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmot.functions.text import words
+from marmot.session import fresh_path
+from marmot.sources.materialize import materialize
 
 
 def word_occurrences(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -42,3 +44,21 @@ def frequent_words(lines: DataFrame, share: float, col: str = "line") -> DataFra
     total = counts.agg(F.sum("n").alias("total"))
     return (counts.join(F.broadcast(total), F.col("n") >= share * F.col("total"))
             .select("word", "n"))
+
+
+def keywords(lines: DataFrame, k: int = 10, doc: str = "doc_name", col: str = "line") -> DataFrame:
+    """(doc, rank, word, n, docs, score): the k words that best set each document apart.
+
+    A word counts for more the more often the document has it (n) and the fewer
+    documents do (docs): n * ln(documents with words / docs).  Ties go by word.
+    Occurrences are counted per document before anything is shuffled by word.
+    """
+    counts = materialize(
+        lines.select(doc, F.explode(words(col)).alias("word")).groupBy(doc, "word").agg(F.count("*").alias("n")),
+        fresh_path(lines.sparkSession, "document-words"))
+    documents = counts.select(doc).distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("docs"))
+    score = F.round(F.col("n") * F.log(F.lit(documents) / F.col("docs")), 6)
+    order = Window.partitionBy(doc).orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select(doc, "rank", "word", "n", "docs", "score"))
