@@ -8,13 +8,17 @@ null, so each predicate is wrapped in ``coalesce(..., false)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marmot.operators.chunks import chunked_lists
 from marmot.functions.text import terms, utc_date
 from marmot.operators.ranking import positions
+from marmot.session import fresh_path
 from marmot.sources.documents import id_key, id_order
+from marmot.sources.materialize import materialize
 
 
 def is_true(col: Column) -> Column:
@@ -202,6 +206,35 @@ def search_term(postings: DataFrame, term: str) -> DataFrame:
     return postings.filter(F.col("term") == term.lower()).select("_id")
 
 
+def search_ranked(docs: DataFrame, query: str, k: int = 20, strength: float = 1.2,
+                  by_length: float = 0.75) -> DataFrame:
+    """(rank, _id, score): the k documents most relevant to a query of several words.
+
+    Okapi BM25 over all searched values: rare words count for more, repeated ones
+    for ever less, and long documents need more of them.  ``strength`` says how
+    much repetition counts, ``by_length`` how much length does.  Equal scores go in
+    id order.  Documents are counted in one pass that keeps a few numbers of each.
+    """
+    spark = docs.sparkSession
+    asked = spark.range(1).select(F.array_distinct(terms(F.lit(query))).alias("terms")).first()["terms"]
+    if not asked:
+        return docs.select(F.lit(0).alias("rank"), "_id", F.lit(0.0).alias("score")).limit(0)
+    values = F.filter(searched_values(docs), lambda v: v.isNotNull())
+    said = docs.select(id_key().alias("key"), F.flatten(F.transform(values, terms)).alias("said"))
+    found = materialize(said.select("key", F.size("said").alias("len"), *[
+        (F.size("said") - F.size(F.array_remove("said", word))).alias(f"f{at}") for at, word in enumerate(asked)]),
+        fresh_path(spark, "term-counts"))
+    totals = found.agg(F.count("*").alias("n"), F.avg("len").alias("len"), *[
+        F.count_if(F.col(f"f{at}") > 0).alias(f"d{at}") for at in range(len(asked))]).first()
+    length = strength * (1 - by_length + by_length * F.col("len") / F.lit(totals["len"]))
+    score = sum((F.lit(log(1 + (totals["n"] - totals[f"d{at}"] + 0.5) / (totals[f"d{at}"] + 0.5)))
+                 * F.col(f"f{at}") * (strength + 1) / (F.col(f"f{at}") + length) for at in range(len(asked))), F.lit(0.0))
+    best = (found.where(" OR ".join(f"f{at} > 0" for at in range(len(asked))))
+            .select("key", F.round(score, 6).alias("score")).orderBy(F.desc("score"), "key").limit(k))
+    return best.select(F.row_number().over(Window.orderBy(F.desc("score"), "key")).alias("rank"),
+                       F.col("key.text").alias("_id"), "score")
+
+
 def phrase_hit(docs: DataFrame, phrase: str) -> Column:
     wanted = phrase.lower()
     return is_true(F.exists(searched_values(docs),

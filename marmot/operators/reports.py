@@ -242,6 +242,13 @@ def customer_retention(purchases: DataFrame) -> DataFrame:
         (F.col("active") / F.col("customers")).alias("share"))
 
 
+def buying_habits(purchases: DataFrame) -> DataFrame:
+    """(cid, n, mean_total, last_ts) of every buyer with at least one known total."""
+    return (known_buyer_purchases(purchases).groupBy("cid")
+            .agg(F.count("*").alias("n"), F.avg("total").cast("double").alias("mean_total"), F.max("ts").alias("last_ts"))
+            .where("mean_total IS NOT NULL"))
+
+
 def least_active_one(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """The single least-active buying account, ties broken by smallest cid."""
     return (least_active_counts(accounts, purchases)

@@ -8,10 +8,11 @@ bio_count, bio_with_max_id, contrib_popularity, find_bio_by_name,
 bios_with_contrib, award_after_year(_any), few_awards_or_contrib,
 first_name_regex_sorted, two_awards_in_year, contrib_peers, first_bio_by_org.
 Search: text_postings (stored index), search_term, search_phrase,
-text_search_union.  Edits return the whole collection after the change:
+text_search_union, bios_search_ranked (best matches of several words).  Edits return the whole collection after the change:
 bios_insert, bio_rekey, contrib_push, set_comments, unset_death,
 delete_bios_with_award_year, pull_awards_of_year, update_first_award,
-copy_contribs, delete_bios_by_ids, and bios_update_replay for the whole
+copy_contribs, delete_bios_by_ids, bios_unify_award_names (one spelling for
+each award and organisation), and bios_update_replay for the whole
 sequence.  Jobs that must persist their result write it below the session's
 shared folder and return the stored table.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from marmot.operators import documents as q
 from marmot.operators import updates as u
+from marmot.operators.spellings import standard_spellings, unify_award_names
 from marmot.session import fresh_path
 from marmot.sources.documents import new_documents, read_bios
 from marmot.sources.materialize import materialize
@@ -48,6 +50,7 @@ TERM = "Renqua"
 PHRASE = "renqua medal"
 UNION_TERM, UNION_PHRASE = "hallum", "isttas prize"
 PUSHED = "OOP"
+QUERY = "Renqua engineer Mor"
 
 NEW_DOCS = [
     {"_id": "999999999991", "awards": [("Renqua Medal", 1977, "MI")]},
@@ -160,6 +163,16 @@ def text_search_union(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.text_search_union(_docs(spark, base_dir), UNION_TERM, UNION_PHRASE)
 
 
+def bios_search_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.search_ranked(_docs(spark, base_dir), QUERY)
+
+
+def bios_unify_award_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = _docs(spark, base_dir)
+    spellings = materialize(standard_spellings(docs), fresh_path(spark, "award-spellings"))
+    return materialize(unify_award_names(docs, spellings), fresh_path(spark, "bios-unified"))
+
+
 def bios_insert(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _docs(spark, base_dir)
     return materialize(u.insert(docs, new_documents(spark, NEW_DOCS)),
@@ -346,6 +359,20 @@ TEXT_SEARCH_UNION_SQL = (
     "SELECT _id, 'term' AS matched_by FROM t UNION ALL "
     "SELECT _id, 'phrase' FROM p WHERE _id NOT IN (SELECT _id FROM t)")
 
+BIOS_SEARCH_RANKED_SQL = (
+    LOADED_SQL + _VALUES + """,
+t AS (SELECT _id, unnest(regexp_extract_all(s, '[\\p{L}\\p{N}]+')) AS term FROM v WHERE s IS NOT NULL),
+f AS (SELECT _id, lower(term) AS term, count(*) AS f FROM t GROUP BY ALL),
+l AS (SELECT b._id, b.id_kind, b.id_num, coalesce(sum(f), 0) AS len FROM b LEFT JOIN f USING (_id) GROUP BY ALL),
+d AS (SELECT term, count(*) AS d FROM f WHERE term IN ('renqua', 'engineer', 'mor') GROUP BY term),
+n AS (SELECT count(*) AS n, avg(len) AS avg FROM l),
+r AS (
+  SELECT _id, id_kind, id_num,
+         round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len / avg))), 6) AS score
+  FROM f JOIN d USING (term) JOIN l USING (_id), n GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, """ + _ORDER + """) AS INTEGER) AS rank, _id, score
+FROM r QUALIFY rank <= 20""")
+
 UNSET_DEATH_SQL = (LOADED_SQL + "SELECT _id, id_kind, id_num, name, title, birth, contribs, "
                    "awards, comments FROM b")
 

@@ -21,6 +21,7 @@ that folder and returns the report as a DataFrame.  Copies of a purchase
   purchases enriched from the account table.
 * customer_purchase_bags — each buyer's purchases nested in one list.
 * customer_purchase_chunks — the same in lists of bounded length.
+* customer_segments — buyers in five groups by how often, how much and how recently they buy.
 * union_tagged_records — customers and purchases stacked with a tag.
 * approx_buyers_by_country / approx_total_quantiles — buyers per country and
   median and 90th percentile of totals per country.
@@ -34,11 +35,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marmot.operators import reports, sketches
+from marmot.operators.segments import segments
+from marmot.session import fresh_path
+from marmot.sources.materialize import materialize
 from marmot.sources.tables import read_table
 
 COUNTRY_CODE = 5
 COUNTRY_RANGE = (2, 6)
 TOP_K = 10
+SEGMENTS = 5
+HABITS = {"often": "ln(n)", "much": "mean_total", "recent": "unix_micros(last_ts) / 1e6"}
 
 
 def _accounts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +150,11 @@ def customer_purchase_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_purchase_chunks(_purchases(spark, base_dir))
 
 
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    habits = materialize(reports.buying_habits(_purchases(spark, base_dir)), fresh_path(spark, "buying-habits"))
+    return segments(habits, HABITS, SEGMENTS)
+
+
 def union_tagged_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.union_tagged_records(_accounts(spark, base_dir),
                                         _purchases(spark, base_dir))

@@ -30,25 +30,26 @@ KEYWORDS = 10
 
 def customers_from_export_files(spark: SparkSession, folder: str, id_field: str = ID_FIELD,
                                 fields: Sequence[str] = FIELDS, missing: str = MISSING,
-                                out: str | None = None) -> DataFrame:
+                                out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """One row per integer id: the fields of its last record, as text, and that record's file.
 
     Files count in order of name, records in order of position; a later record
     replaces an earlier one whole.  The table and the ``quarantine`` of records
-    without an integer id are written below ``out``, replacing what an earlier
-    run left there, or below a fresh folder.
+    without an integer id are written below ``out``, or below a fresh folder.  To
+    let a rerun replace both tables there, give ``mode='overwrite'``.
     """
     out = out or fresh_path(spark, "customers-from-files")
     records = materialize(record_fields(record_texts(read_lines(spark, folder, below=True)), id_field, fields, missing),
                           fresh_path(spark, "export-records"))
-    materialize(records.where("id IS NULL"), f"{out}/quarantine", mode="overwrite")
+    materialize(records.where("id IS NULL"), f"{out}/quarantine", mode=mode)
     place = F.struct("file_name", "line_no", "part")
-    last = records.where("id IS NOT NULL").groupBy("id").agg(F.max_by(F.struct("file_name", "values"), place).alias("last"))
+    last = records.where("id IS NOT NULL").groupBy("id").agg(
+        F.max_by(F.struct("file_name", "values"), place).alias("last"))
     column = lambda name: name.strip().lower().replace(" ", "_")
     return materialize(last.select(
         F.col("id").alias(column(id_field)), *[F.col("last.values")[at].alias(column(name))
                                                for at, name in enumerate(fields)], "last.file_name"),
-        f"{out}/customers", mode="overwrite")
+        f"{out}/customers", mode=mode)
 
 
 def doc_keywords(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@
   UTC sale date.
 * export_purchases_delimited — tab-separated part files, read back exactly.
 
-Outputs go below the session's shared folder; each job returns its clean
+Outputs go below the session's shared folder unless told otherwise; each job returns its clean
 table as stored.
 """
 
@@ -34,10 +34,15 @@ PURCHASE_FIELDS = T.StructType([
 ])
 
 
-def ingest_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = fresh_path(spark, "accounts-ingest")
+def ingest_accounts(spark: SparkSession, base_dir: str, out: str | None = None,
+                    mode: str = "errorifexists") -> DataFrame:
+    """The clean account table, stored below ``out`` or a fresh folder.
+
+    ``mode='overwrite'`` lets a rerun replace the tables of an earlier run.
+    """
+    out = out or fresh_path(spark, "accounts-ingest")
     split = ingest.split_accounts(read_table(spark, base_dir, "accounts"))
-    ingest.write_split(split, os.path.join(out, "clean"), os.path.join(out, "quarantine"))
+    ingest.write_split(split, os.path.join(out, "clean"), os.path.join(out, "quarantine"), mode=mode)
     return spark.read.parquet(os.path.join(out, "clean")).select(*split.clean.columns)
 
 

@@ -1,9 +1,13 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from marmot.functions.text import terms
 from marmot.operators import documents as q
 from marmot.operators import updates as u
+from marmot.operators.spellings import standard_spellings, unify_award_names
 from marmot.plans import bios
 from marmot.sources.documents import id_order, load_bios, new_documents, read_bios
 from tests.oracle import assert_same
@@ -31,6 +35,7 @@ CASES = [
     ("search_term", bios.SEARCH_TERM_SQL),
     ("search_phrase", bios.SEARCH_PHRASE_SQL),
     ("text_search_union", bios.TEXT_SEARCH_UNION_SQL),
+    ("bios_search_ranked", bios.BIOS_SEARCH_RANKED_SQL),
     ("unset_death", bios.UNSET_DEATH_SQL),
     ("delete_bios_by_ids", bios.DELETE_BIOS_BY_IDS_SQL),
     ("delete_bios_with_award_year", bios.DELETE_BIOS_WITH_AWARD_YEAR_SQL),
@@ -214,3 +219,40 @@ def test_second_parameter_runs(spark, request, folder):
                 bios.FEW_AWARDS_OR_CONTRIB_SQL.replace("< 3", "< 4"))
     assert_same(q.first_name_regex_sorted(docs, "^Jun"), base,
                 bios.FIRST_NAME_REGEX_SORTED_SQL.replace("'Jo*'", "'^Jun'"))
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_unified_award_names(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    before = {row._id: row for row in read_bios(spark, base).collect()}
+    unified = bios.bios_unify_award_names(spark, base)
+    assert unified.columns == read_bios(spark, base).columns
+    counts = {"award": Counter(), "by": Counter()}
+    for row in before.values():
+        for one in row.awards or []:
+            counts["award"][one.award] += 1
+            counts["by"][one.by] += 1
+    plain = lambda name: re.sub(r"\s+", " ", name.lower()).strip()
+    best = {field: {} for field in counts}
+    for field, found in counts.items():
+        for name, n in sorted((name, n) for name, n in found.items() if name is not None):
+            if n > best[field].get(plain(name), ("", 0))[1]:
+                best[field][plain(name)] = (name, n)
+    standard = lambda field, name: None if name is None else best[field][plain(name)][0]
+    rows = unified.collect()
+    assert len(rows) == len(before)
+    for row in rows:
+        old = before[row._id]
+        want = None if old.awards is None else [
+            (standard("award", one.award), one.year, standard("by", one.by)) for one in old.awards]
+        assert (None if row.awards is None else [tuple(one) for one in row.awards]) == want
+        assert row.asDict() | {"awards": None} == old.asDict() | {"awards": None}
+    again = unify_award_names(unified, standard_spellings(unified))
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows))
+
+
+def test_ranked_search_of_odd_queries(spark):
+    docs = _docs(spark)
+    assert q.search_ranked(docs, " ,. ").count() == 0 and q.search_ranked(docs, "nowhere").count() == 0
+    assert q.search_ranked(docs.limit(0), "simula").count() == 0
+    assert [row._id for row in q.search_ranked(docs, "SIMULA simula", k=1).collect()] == ["3"]

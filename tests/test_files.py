@@ -31,7 +31,7 @@ def test_latest_record_wins(spark, scratch, splits):
         "in/deep/c.txt": "{ Customer ID: 3,\n\n Salary: 7, Salary: 8 }"})
     out = f"{scratch}/out"
     for _ in range(2):  # a rerun replaces both tables
-        got = files.customers_from_export_files(spark, f"{scratch}/in", out=out)
+        got = files.customers_from_export_files(spark, f"{scratch}/in", out=out, mode="overwrite")
         assert got.columns == ["customer_id", "salary", "gender", "file_name"]
         assert sorted(map(tuple, got.collect())) == [
             (1, "6", "?", "b 1+.txt"), (2, "?", "n/a", "a.txt"), (3, "7", "?", "deep/c.txt")]

@@ -69,3 +69,9 @@ def test_read_delimited_drops_malformed_lines(spark, scratch):
         assert [tuple(r) for r in sorted(rows.collect())] == [
             (1, "Lee, Ann", 30), (3, "Cy", 41), (5, "Ed", None)]
         assert rows.count() == rows.select("name").count() == len(rows.select("name").collect()) == 3
+
+
+def test_rerun_replaces_the_account_table(spark, sf0001, scratch):
+    first = sorted(map(str, jobs.ingest_accounts(spark, sf0001, scratch + "/out").collect()))
+    again = jobs.ingest_accounts(spark, sf0001, scratch + "/out", mode="overwrite")
+    assert sorted(map(str, again.collect())) == first
