@@ -1,24 +1,28 @@
 """Lines that follow one template in many documents, and documents without them.
 
-Two lines follow one template if they have equally many words and agree in most
-of them, place by place.  A line is cut into one band of neighbouring words more
-than it may have differing words, so two such lines agree in at least one whole
-band.  Lines that share a common band are compared with each other: a line joins
-each template whose first line it agrees with, or starts a template of its own.
-A template that recurs across documents has its lines dropped everywhere.
+Lines are sorted into a tree of fixed depth.  Its levels are the number of words
+and then the leading words, a third of the line, with every word that holds a
+digit taken as a variable field.  In a leaf a line joins the most similar template,
+if it agrees with it in enough words; the places that differ become fields too.  A
+second tree over the last words takes in lines whose leading words vary.  A
+template that recurs across documents has its lines dropped everywhere.
+
+A line that many documents share is one form with a count, so common lines do not
+make a leaf large, and what else a corpus holds never hides a template.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from marmot.llm.shingles import MIX, STEP, mix
+from marmot.llm.shingles import STEP, mix
 from marmot.session import fresh_path
 from marmot.sources.materialize import materialize
 
@@ -27,8 +31,12 @@ DOCUMENTS = 5
 #: Words in which lines of a template agree at least, or all if they have fewer, and
 #: the smallest share of their words.
 CONSTANTS, SHARE = 6, 0.7
-#: A line is compared with others in its most common bands, so many at most.
-BANDS = 3
+#: Leading words that a leaf fixes at least, and the part of a longer line's words.
+LEADING, PART = 3, 3
+#: A line keeps its numbers unless so many other words remain.
+REMAINING = 2
+NUMBER = re.compile(rb"[^ \t-\r]*[0-9][^ \t-\r]*")
+FIELD = b"0"
 
 
 def agreeing(sizes: np.ndarray) -> np.ndarray:
@@ -36,18 +44,19 @@ def agreeing(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.ceil(SHARE * sizes - 1e-9).astype(np.int64), np.minimum(sizes, CONSTANTS))
 
 
-def _places(counts: np.ndarray) -> np.ndarray:
-    """0, 1, 2 and so on for each of the counts."""
-    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-
-
 def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each line with a 64-bit code of all its words and a 16-bit code of each."""
+    """Each line's form (a code of all its words), its two leaves, and an 8-bit code of each word.
+
+    Lines that must agree in all words have no leaves: their form is their template.
+    """
     for batch in batches:
         owners, places, sizes, said = [], [], [], []
         for row, text in enumerate(batch["text"]):
-            for line, part in enumerate(text.split(b"\n")):
+            plain = text.split(b"\n")
+            for line, part in enumerate(NUMBER.sub(FIELD, text).split(b"\n")):
                 words = part.split()
+                if len(words) - words.count(FIELD) < REMAINING:
+                    words = plain[line].split()
                 if words:
                     owners.append(row)
                     places.append(line)
@@ -56,86 +65,100 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = np.fromiter(map(xxh3_64_intdigest, said), np.uint64, len(said))
         sizes = np.array(sizes, np.int64)
         starts = np.cumsum(sizes) - sizes
-        placed = mix(codes + _places(sizes).astype(np.uint64) * STEP)
-        forms = np.add.reduceat(placed, starts) if len(starts) else placed
-        short = (codes >> np.uint64(48)).astype(np.uint16).tobytes()
+        ahead = np.arange(len(codes)) - np.repeat(starts, sizes)
+        behind = np.repeat(sizes, sizes) - 1 - ahead
+        fixed = np.repeat(np.maximum(LEADING, sizes // PART), sizes)
+        placed = mix(codes + ahead.astype(np.uint64) * STEP)
+        from_end = mix(codes + behind.astype(np.uint64) * STEP)
+        add = lambda values: np.add.reduceat(values, starts) if len(starts) else values
+        whole, front, back = add(placed), add(placed * (ahead < fixed)), add(from_end * (behind < fixed))
+        length = sizes.astype(np.uint64)
+        loose = agreeing(sizes) < sizes
+        short = (codes >> np.uint64(56)).astype(np.uint8).tobytes()
         yield pd.DataFrame({
             "id": batch["id"].take(owners).array, "copy": batch["copy"].take(owners).array,
-            "line": np.array(places, np.int32), "form": mix(forms + sizes.astype(np.uint64)).view(np.int64),
-            "codes": [short[2 * at: 2 * (at + size)] for at, size in zip(starts.tolist(), sizes.tolist())]})
+            "line": np.array(places, np.int32), "form": mix(whole + length).view(np.int64),
+            "leaves": [leaves if many else None for many, leaves in zip(loose, np.column_stack([
+                mix(front + length), mix(back + length + STEP)]).view(np.int64))],
+            "codes": [short[at: at + size] if many else None
+                      for many, at, size in zip(loose, starts.tolist(), sizes.tolist())]})
 
 
-def _cut_bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A key for each band of each line; a line that must agree in all words is one band."""
-    for batch in batches:
-        if not len(batch):
+def group_forms(said: np.ndarray) -> np.ndarray:
+    """The template of each form of a leaf, as the row of the form that began it.
+
+    `said` has a row of word codes for each form, the most common first.  A form
+    joins the template it agrees with most, the earlier one at a tie.
+    """
+    least = int(agreeing(np.array([said.shape[1]]))[0])
+    best, template = np.zeros(len(said), np.int64), np.arange(len(said))
+    for row in range(len(said)):
+        if template[row] != row:
             continue
-        forms = batch["form"].to_numpy()
-        sizes = batch["codes"].map(len).to_numpy() // 2
-        codes = np.frombuffer(b"".join(batch["codes"]), np.uint16).astype(np.uint64)
-        bands = sizes - agreeing(sizes) + 1
-        starts = np.repeat(np.cumsum(sizes) - sizes, bands) + _places(bands) * np.repeat(sizes, bands) \
-            // np.repeat(bands, bands)
-        placed = mix((codes + np.uint64(1)) * MIX + _places(sizes).astype(np.uint64) * STEP)
-        keys = mix(np.add.reduceat(placed, starts) + np.repeat(sizes, bands).astype(np.uint64)).view(np.int64)
-        yield pd.DataFrame({"band": np.where(np.repeat(bands, bands) == 1, np.repeat(forms, bands), keys),
-                            "form": np.repeat(forms, bands)})
+        agree = np.count_nonzero(said[row + 1:] == said[row], axis=1)
+        closer = (agree >= least) & (agree > best[row + 1:])
+        template[row + 1:][closer] = row
+        best[row + 1:][closer] = agree[closer]
+    return template
 
 
 def _join_templates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The templates of each line, as band and number; lines come ordered by band and size."""
-    current, first = None, []
+    """Forms that share a template with others; rows come ordered by leaf, common forms first."""
+
+    def templates(rows: pd.DataFrame) -> pd.DataFrame:
+        leaf = rows["leaf"].to_numpy()
+        cuts = np.flatnonzero(np.diff(leaf)) + 1
+        starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(leaf)]])
+        codes, found = rows["codes"].tolist(), [np.zeros((0, 2), np.int64)]
+        for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
+            template = group_forms(np.frombuffer(b"".join(codes[start:end]), np.uint8).reshape(end - start, -1))
+            shared = np.bincount(template, minlength=end - start)[template] > 1
+            found.append(np.column_stack([np.flatnonzero(shared), template[shared]]) + start)
+        members, firsts = np.concatenate(found).T
+        return pd.DataFrame({"leaf": leaf[members], "first": rows["form"].to_numpy()[firsts],
+                             "form": rows["form"].to_numpy()[members], "docs": rows["docs"].to_numpy()[members]})
+
+    held = None
     for batch in batches:
-        bands, forms, codes = batch["band"].to_numpy(), batch["form"].to_numpy(), batch["codes"].tolist()
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 2
-        cuts = np.flatnonzero((np.diff(bands) != 0) | (np.diff(sizes) != 0)) + 1
-        found = []
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(codes)] if codes else []):
-            if (bands[start], sizes[start]) != current:
-                current, first = (bands[start], sizes[start]), []
-            said = np.frombuffer(b"".join(codes[start:end]), np.uint16).reshape(end - start, -1)
-            least, alone, number = agreeing(sizes[start]), np.ones(end - start, bool), 0
-            while number < len(first) or alone.any():
-                if number == len(first):
-                    first.append(said[alone.argmax()].copy())
-                joins = np.count_nonzero(said == first[number], axis=1) >= least
-                alone &= ~joins
-                found.append((start + np.flatnonzero(joins), number))
-                number += 1
-        rows = np.concatenate([np.empty(0, np.int64), *[rows for rows, _ in found]])
-        yield pd.DataFrame({"band": bands[rows], "form": forms[rows], "number": np.repeat(
-            np.array([number for _, number in found], np.int32), [len(rows) for rows, _ in found])})
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(rows):
+            last = rows["leaf"] == rows["leaf"].iloc[-1]  # may go on in the next batch
+            held = rows[last]
+            yield templates(rows[~last])
+    if held is not None:
+        yield templates(held)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     documents: int = DOCUMENTS) -> DataFrame:
     """`id`, `copy` and `line` (from 0) of every line whose template recurs in `documents` documents.
 
-    `copy` is the hash of the row's text.  Lines without words have no
-    template, and short ones must agree in all words.  Rows without an id or text
-    have no lines; rows that share an id count as one document.
+    `copy` is the hash of the row's text.  Lines without words have no template.
+    Short ones must agree in all words but those that hold digits; a line in which
+    fewer than two other words remain must agree in those as well.  Rows without an
+    id or text have no lines; rows that share an id count as one document.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),
                         F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null")
     lines = materialize(texts.mapInPandas(
-        _read_lines, f"id {kind}, copy long, line int, form long, codes binary"), fresh_path(spark, "lines"))
-    bands = lines.select("form", "codes").mapInPandas(_cut_bands, "band long, form long")
-    common = (bands.withColumn("lines", F.count("*").over(Window.partitionBy("band")))
-              .where(F.col("lines") >= documents).groupBy("form")
-              .agg(F.collect_set(F.struct("lines", "band")).alias("bands"))
-              .select("form", F.slice(F.sort_array("bands", asc=False), 1, BANDS)["band"].alias("bands")))
-    common = materialize(common, fresh_path(spark, "common-bands"))
-    compared = (lines.join(common, "form").groupBy("form")
-                .agg(F.first("codes").alias("codes"), F.first("bands").alias("bands"), F.count("*").alias("lines"))
-                .select("form", "codes", "lines", F.explode("bands").alias("band")))
+        _read_lines, f"id {kind}, copy long, line int, form long, leaves array<long>, codes binary"),
+        fresh_path(spark, "lines"))
+    held = materialize(lines.select("form", "id").distinct().groupBy("form").agg(F.count("*").alias("docs")),
+                       fresh_path(spark, "line-forms"))
+    loose = (lines.where("codes is not null").groupBy("form")
+             .agg(F.first("codes").alias("codes"), F.first("leaves").alias("leaves")).join(held, "form")
+             .select("form", "docs", "codes", F.explode("leaves").alias("leaf")))
     followed = materialize(
-        compared.repartition("band").sortWithinPartitions("band", F.length("codes"), F.desc("lines"), "form")
-        .select("band", "form", "codes").mapInPandas(_join_templates, "band long, form long, number int"),
-        fresh_path(spark, "templates"))
-    recurring = (lines.select("id", "form").join(followed, "form").groupBy("band", "number", "id").agg(F.lit(1))
-                 .groupBy("band", "number").count().where(F.col("count") >= documents))
-    forms = followed.join(recurring, ["band", "number"], "left_semi").select("form").distinct()
+        loose.repartition("leaf").sortWithinPartitions("leaf", F.desc("docs"), "form")
+        .mapInPandas(_join_templates, "leaf long, first long, form long, docs long"), fresh_path(spark, "templates"))
+    # Documents are only told apart where the forms of a template have enough between them.
+    hopeful = followed.join(followed.groupBy("leaf", "first").agg(F.sum("docs").alias("all"))
+                            .where(F.col("all") >= documents), ["leaf", "first"])
+    recurring = (hopeful.join(lines.select("id", "form"), "form").select("leaf", "first", "id").distinct()
+                 .groupBy("leaf", "first").count().where(F.col("count") >= documents))
+    forms = held.where(F.col("docs") >= documents).select("form").unionByName(
+        followed.join(recurring, ["leaf", "first"], "left_semi").select("form")).distinct()
     return lines.join(forms, "form", "left_semi").select("id", "copy", "line").distinct()
 
 
@@ -148,7 +171,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = recurring_lines(docs, id_col, text_col, documents).groupBy("id", "copy") \
         .agg(F.sort_array(F.collect_list("line")).alias("dropped"))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text")) \
-        .join(dropped, ["id", "copy"], "left")
+        .join(dropped.hint("merge"), ["id", "copy"], "left")  # as many rows as documents, so never broadcast
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("dropped", at)), "\n")
     return rows.select(
