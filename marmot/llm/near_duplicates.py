@@ -5,10 +5,11 @@ sets fall into one class first, so only one text of each class is compared.
 Classes that agree in a whole band of their MinHash signatures are candidates.
 Each candidate pair is compared on one batch of signature values after another
 and given up as soon as the posterior probability that it reaches the wanted
-similarity falls below a chosen miss probability; pairs that survive are
-checked on their full sets.  A bucket of any size is cut into blocks that meet
-two at a time, and every pair of blocks reports only a spanning forest, so a
-group of n near copies costs n rows, not n squared.
+similarity falls below a chosen miss probability.  Only documents with a partner
+left then send their texts, to have surviving pairs checked on full sets.  A
+bucket of any size is cut into blocks that meet two at a time, and every pair of
+blocks reports only a spanning forest, so a group of n near copies costs n rows,
+not n squared.
 """
 
 from __future__ import annotations
@@ -58,35 +59,29 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(BANDS, ROWS)
     for batch in batches:
         sets = [np.unique(shingle_codes(words_of(text))) for text in batch["text"]]
+        signatures = [hasher.signature(codes) if len(codes) else None for codes in sets]
         yield pd.DataFrame({
             "id": batch["id"],
             "n_shingles": [len(codes) for codes in sets],
             "digest": [xxh3_128_digest(codes.tobytes()) for codes in sets],
-            "bands": [hasher.band_keys(hasher.signature(codes)) if len(codes) else None
-                      for codes in sets],
+            "signature": [None if values is None else values.tobytes() for values in signatures],
+            "bands": [None if values is None else hasher.band_keys(values) for values in signatures],
         })
 
 
-def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
-                   sets: list[np.ndarray], band: int, percent: int,
-                   miss: float = MISS) -> list[tuple[int, int]]:
-    """Links (member, smallest member) that connect what is similar in one cell.
+def partners(sides: np.ndarray, signatures: np.ndarray, band: int, percent: int,
+             miss: float = MISS) -> Iterator[tuple[int, np.ndarray]]:
+    """For each member of a cell, the later ones that may still reach the similarity.
 
     Members of one side only meet those of the other, if there are two sides.
-    A pair that shares an earlier band is left to that band's bucket.  Pairs
-    already connected here are not checked again.
+    A pair that shares an earlier band is left to that band's bucket.
     """
-    order = np.argsort(ids, kind="stable")
-    ids, sides, signatures = ids[order], sides[order], signatures[order]
-    sets = [sets[k] for k in order]
-    sizes = np.array([len(codes) for codes in sets])
     steps = [(at, min(at + BATCH, signatures.shape[1]))
              for at in range(0, signatures.shape[1], BATCH)]
     least = [least_agreement(percent, end, miss) for _, end in steps]
     split = sides.min() != sides.max()
-    root = np.arange(len(ids))
-    for i in range(len(ids) - 1):
-        alive = np.arange(i + 1, len(ids))
+    for i in range(len(sides) - 1):
+        alive = np.arange(i + 1, len(sides))
         if split:
             alive = alive[sides[alive] != sides[i]]
         agree = np.zeros(len(alive), np.int64)
@@ -96,6 +91,22 @@ def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
         if band and len(alive):
             same = signatures[alive, : band * ROWS] == signatures[i, : band * ROWS]
             alive = alive[~same.reshape(len(alive), band, ROWS).all(axis=2).any(axis=1)]
+        yield i, alive
+
+
+def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
+                   sets: list[np.ndarray], band: int, percent: int,
+                   miss: float = MISS) -> list[tuple[int, int]]:
+    """Links (member, smallest member) that connect what is similar in one cell.
+
+    Pairs already connected here are not checked again.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, sides, signatures = ids[order], sides[order], signatures[order]
+    sets = [sets[k] for k in order]
+    sizes = np.array([len(codes) for codes in sets])
+    root = np.arange(len(ids))
+    for i, alive in partners(sides, signatures, band, percent, miss):
         alive = alive[root[alive] != root[i]]
         if not len(alive):
             continue
@@ -111,6 +122,20 @@ def spanning_links(ids: np.ndarray, sides: np.ndarray, signatures: np.ndarray,
     return [(int(ids[k]), int(ids[root[k]])) for k in range(len(ids)) if root[k] != k]
 
 
+def _keep_partnered(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Members of each cell that have a partner left once signatures are compared."""
+    for batch in batches:
+        rows = []
+        for band, key, cell, members in zip(batch["band"], batch["key"], batch["cell"], batch["members"]):
+            signatures = np.stack([np.frombuffer(m["signature"], np.uint32) for m in members])
+            found = np.zeros(len(members), bool)
+            for i, alive in partners(np.array([m["side"] for m in members]), signatures, band, percent):
+                found[i] |= len(alive) > 0
+                found[alive] = True
+            rows += [(band, key, cell, members[k]["id"], members[k]["side"]) for k in np.flatnonzero(found)]
+        yield pd.DataFrame(rows, columns=["band", "key", "cell", "id", "side"])
+
+
 def _verify(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     hasher = MinHasher(BANDS, ROWS)
     for batch in batches:
@@ -139,14 +164,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.col(text_col).cast("binary").alias("text"))
     sketches = materialize(
-        texts.mapInPandas(_sketch, "id long, n_shingles long, digest binary, bands array<long>"),
+        texts.mapInPandas(_sketch, "id long, n_shingles long, digest binary, signature binary, "
+                                  "bands array<long>"),
         fresh_path(spark, "sketches"))
     known = sketches.where("id is not null and n_shingles > 0")
     classes = known.groupBy("digest").agg(F.min("id").alias("class_id"))
     banded = (known.join(classes.select(F.col("class_id").alias("id"), "digest"),
                          ["id", "digest"], "left_semi")
               .select("id", "n_shingles", F.posexplode("bands").alias("band", "key")))
-    links = _links(texts, banded, percent)
+    links = _links(texts, known.select("id", "signature"), banded, percent)
     labels = connected_components(links)
     placed = (known.select("id", "digest").join(classes, "digest")
               .join(labels.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -157,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _links(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, signatures: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     """Verified links between classes that meet in a bucket."""
     members = F.struct(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
                        F.bit_xor(F.xxhash64("id")).alias("mark"))
@@ -173,9 +199,16 @@ def _links(texts: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     side = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     cells = (met.withColumn("side", side)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("cell", F.struct(F.least("side", "other"), F.greatest("side", "other"))))
-    # Texts travel to their buckets, not their shingle codes, which take more room.
-    return (cells.join(texts, "id").groupBy("band", "key", "cell")
+             .withColumn("cell", F.concat_ws("-", F.least("side", "other"), F.greatest("side", "other"))))
+    partnered = materialize(
+        cells.join(signatures.distinct(), "id").groupBy("band", "key", "cell")
+        .agg(F.collect_list(F.struct("id", "side", "signature")).alias("members"))
+        .where(F.size("members") > 1)
+        .mapInPandas(partial(_keep_partnered, percent=percent),
+                     "band int, key long, cell string, id long, side int"),
+        fresh_path(texts.sparkSession, "partners"))
+    # Texts travel to their cells, not their shingle codes, which take more room.
+    return (partnered.join(texts, "id").groupBy("band", "key", "cell")
             .agg(F.collect_list(F.struct("id", "side", "text")).alias("members"))
             .where(F.size("members") > 1).select("band", "members")
             .mapInPandas(partial(_verify, percent=percent), "a long, b long"))
