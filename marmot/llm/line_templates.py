@@ -35,8 +35,10 @@ CONSTANTS, SHARE = 6, 0.7
 LEADING, PART = 3, 3
 #: A line keeps its numbers unless so many other words remain.
 REMAINING = 2
-NUMBER = re.compile(rb"[^ \t-\r]*[0-9][^ \t-\r]*")
-FIELD = b"0"
+DIGIT = re.compile(rb"[0-9]")
+FIELD = 1
+#: Bytes of text whose lines are read at once, and words whose codes are remembered.
+TOGETHER, REMEMBERED = 1 << 21, 1 << 18
 
 
 def agreeing(sizes: np.ndarray) -> np.ndarray:
@@ -44,33 +46,53 @@ def agreeing(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.ceil(SHARE * sizes - 1e-9).astype(np.int64), np.minimum(sizes, CONSTANTS))
 
 
+class WordCodes(dict):
+    """A 64-bit code for each word; all words that hold a digit share one."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        code = self[word] = FIELD if DIGIT.search(word) else xxh3_64_intdigest(word)
+        return code
+
+
+def _parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """A batch in slices of about TOGETHER bytes of text."""
+    if len(batch):
+        group = np.cumsum(batch["text"].map(len).to_numpy()) // TOGETHER
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+        yield from (batch.iloc[start:end] for start, end in zip(cuts, cuts[1:]))
+
+
 def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each line's form (a code of all its words), its two leaves, and an 8-bit code of each word.
 
     Lines that must agree in all words have no leaves: their form is their template.
     """
-    for batch in batches:
+    known = WordCodes()
+    for batch in (part for batch in batches for part in _parts(batch)):
         owners, places, sizes, said = [], [], [], []
         for row, text in enumerate(batch["text"]):
-            plain = text.split(b"\n")
-            for line, part in enumerate(NUMBER.sub(FIELD, text).split(b"\n")):
+            for line, part in enumerate(text.split(b"\n")):
                 words = part.split()
-                if len(words) - words.count(FIELD) < REMAINING:
-                    words = plain[line].split()
                 if words:
                     owners.append(row)
                     places.append(line)
                     sizes.append(len(words))
                     said += words
-        codes = np.fromiter(map(xxh3_64_intdigest, said), np.uint64, len(said))
+        codes = np.fromiter(map(known.__getitem__, said), np.uint64, len(said))
         sizes = np.array(sizes, np.int64)
         starts = np.cumsum(sizes) - sizes
+        add = lambda values: np.add.reduceat(values, starts) if len(starts) else values
+        fields = codes == FIELD
+        whole_lines = np.repeat(add((~fields).astype(np.int64)) < REMAINING, sizes)
+        for at in np.flatnonzero(fields & whole_lines).tolist():
+            codes[at] = xxh3_64_intdigest(said[at])
         ahead = np.arange(len(codes)) - np.repeat(starts, sizes)
         behind = np.repeat(sizes, sizes) - 1 - ahead
         fixed = np.repeat(np.maximum(LEADING, sizes // PART), sizes)
         placed = mix(codes + ahead.astype(np.uint64) * STEP)
         from_end = mix(codes + behind.astype(np.uint64) * STEP)
-        add = lambda values: np.add.reduceat(values, starts) if len(starts) else values
         whole, front, back = add(placed), add(placed * (ahead < fixed)), add(from_end * (behind < fixed))
         length = sizes.astype(np.uint64)
         loose = agreeing(sizes) < sizes
@@ -78,10 +100,9 @@ def _read_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "id": batch["id"].take(owners).array, "copy": batch["copy"].take(owners).array,
             "line": np.array(places, np.int32), "form": mix(whole + length).view(np.int64),
-            "leaves": [leaves if many else None for many, leaves in zip(loose, np.column_stack([
-                mix(front + length), mix(back + length + STEP)]).view(np.int64))],
+            "front": mix(front + length).view(np.int64), "back": mix(back + length + STEP).view(np.int64),
             "codes": [short[at: at + size] if many else None
-                      for many, at, size in zip(loose, starts.tolist(), sizes.tolist())]})
+                      for many, at, size in zip(loose.tolist(), starts.tolist(), sizes.tolist())]})
 
 
 def group_forms(said: np.ndarray) -> np.ndarray:
@@ -116,7 +137,7 @@ def _join_templates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found.append(np.column_stack([np.flatnonzero(shared), template[shared]]) + start)
         members, firsts = np.concatenate(found).T
         return pd.DataFrame({"leaf": leaf[members], "first": rows["form"].to_numpy()[firsts],
-                             "form": rows["form"].to_numpy()[members], "docs": rows["docs"].to_numpy()[members]})
+                             "form": rows["form"].to_numpy()[members], "held": rows["held"].to_numpy()[members]})
 
     held = None
     for batch in batches:
@@ -142,18 +163,19 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"),
                         F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null")
     lines = materialize(texts.mapInPandas(
-        _read_lines, f"id {kind}, copy long, line int, form long, leaves array<long>, codes binary"),
+        _read_lines, f"id {kind}, copy long, line int, form long, front long, back long, codes binary"),
         fresh_path(spark, "lines"))
     held = materialize(lines.select("form", "id").distinct().groupBy("form").agg(F.count("*").alias("docs")),
                        fresh_path(spark, "line-forms"))
-    loose = (lines.where("codes is not null").groupBy("form")
-             .agg(F.first("codes").alias("codes"), F.first("leaves").alias("leaves")).join(held, "form")
-             .select("form", "docs", "codes", F.explode("leaves").alias("leaf")))
+    # Few leaves hold more than one form; only their lines go on with their words.
+    leaves = lines.where("codes is not null").withColumn("leaf", F.explode(F.array("front", "back")))
+    crowded = leaves.groupBy("leaf").agg((F.min("form") != F.max("form")).alias("many")).where("many").select("leaf")
+    loose = leaves.join(crowded, "leaf", "left_semi").groupBy("leaf", "form", "codes").agg(F.count("*").alias("held"))
     followed = materialize(
-        loose.repartition("leaf").sortWithinPartitions("leaf", F.desc("docs"), "form")
-        .mapInPandas(_join_templates, "leaf long, first long, form long, docs long"), fresh_path(spark, "templates"))
-    # Documents are only told apart where the forms of a template have enough between them.
-    hopeful = followed.join(followed.groupBy("leaf", "first").agg(F.sum("docs").alias("all"))
+        loose.repartition("leaf").sortWithinPartitions("leaf", F.desc("held"), "form")
+        .mapInPandas(_join_templates, "leaf long, first long, form long, held long"), fresh_path(spark, "templates"))
+    # Documents are only told apart where a template has enough lines.
+    hopeful = followed.join(followed.groupBy("leaf", "first").agg(F.sum("held").alias("all"))
                             .where(F.col("all") >= documents), ["leaf", "first"])
     recurring = (hopeful.join(lines.select("id", "form"), "form").select("leaf", "first", "id").distinct()
                  .groupBy("leaf", "first").count().where(F.col("count") >= documents))
@@ -171,7 +193,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     dropped = recurring_lines(docs, id_col, text_col, documents).groupBy("id", "copy") \
         .agg(F.sort_array(F.collect_list("line")).alias("dropped"))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"), F.col(text_col).alias("text")) \
-        .join(dropped.hint("merge"), ["id", "copy"], "left")  # as many rows as documents, so never broadcast
+        .join(dropped.hint("shuffle_hash"), ["id", "copy"], "left")  # grows with the corpus: never broadcast
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("dropped", at)), "\n")
     return rows.select(

@@ -185,6 +185,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _links(texts: DataFrame, signatures: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     """Verified links between classes that meet in a bucket."""
+    # Most keys stand alone and go first.  The rest grow with the corpus, so they are never broadcast.
+    common = banded.groupBy("key").count().where("count > 1").select("key").hint("shuffle_hash")
+    banded = materialize(banded.join(common, "key", "left_semi").select("id", "n_shingles", "band", "key"),
+                         fresh_path(texts.sparkSession, "shared-bands"))
     members = F.struct(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"),
                        F.bit_xor(F.xxhash64("id")).alias("mark"))
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS,

@@ -112,7 +112,7 @@ def test_recall_against_all_pairs():
         wanted += 1
         text = "\n".join([" ".join(first), " ".join(line)]).encode()
         (rows,) = _read_lines(iter([pd.DataFrame({"id": [1], "copy": [1], "text": [text]})]))
-        found += any(rows["leaves"][0] == rows["leaves"][1])
+        found += any(rows[leaf][0] == rows[leaf][1] for leaf in ("front", "back"))
     assert wanted > 200 and found >= 0.9 * wanted
 
 
