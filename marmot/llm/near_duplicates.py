@@ -36,6 +36,8 @@ BANDS, ROWS = 24, 5
 BATCH = 24
 #: Probability of giving up a pair that does reach the wanted similarity.
 MISS = 1e-6
+#: Size of the table that tells which texts are wanted, in 64-bit words.
+FILTER_WORDS = 1 << 17
 #: Members and shingles that one block of a bucket holds, about.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1024, 2_000_000
 
@@ -183,6 +185,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 
 
+def _may_hold(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose id may be among the wanted ones, by a table of bits of fixed size.
+
+    All wanted rows pass, and few others until there are millions of wanted ids.
+    """
+    code = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(code, 6), F.expr("shiftleft(1L, cast(code % 64 as int))")
+    bits = (wanted.select(code.alias("code")).select(F.shiftright("code", 6).alias("word"), bit.alias("bit"))
+            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    return (rows.select("*", code.alias("code"), word.alias("word"))
+            .join(F.broadcast(bits), "word")  # at most FILTER_WORDS rows
+            .where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
+
+
 def _links(texts: DataFrame, signatures: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
     """Verified links between classes that meet in a bucket."""
     # Most keys stand alone and go first.  The rest grow with the corpus, so they are never broadcast.
@@ -212,7 +228,7 @@ def _links(texts: DataFrame, signatures: DataFrame, banded: DataFrame, percent:
                      "band int, key long, cell string, id long, side int"),
         fresh_path(texts.sparkSession, "partners"))
     # Texts travel to their cells, not their shingle codes, which take more room.
-    return (partnered.join(texts, "id").groupBy("band", "key", "cell")
+    return (partnered.join(_may_hold(texts, partnered), "id").groupBy("band", "key", "cell")
             .agg(F.collect_list(F.struct("id", "side", "text")).alias("members"))
             .where(F.size("members") > 1).select("band", "members")
             .mapInPandas(partial(_verify, percent=percent), "a long, b long"))

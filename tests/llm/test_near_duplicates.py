@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from marmot.llm import near_duplicates as near
 from marmot.llm.near_duplicates import least_agreement, near_duplicates
 
@@ -79,3 +81,10 @@ def test_empty_table(spark):
 def test_pruning_bound_keeps_pairs_at_the_threshold():
     assert least_agreement(80, 24, 0.5) <= 20
     assert least_agreement(80, 24, 1e-6) < least_agreement(80, 24, 1e-2)
+
+
+def test_filter_keeps_all_wanted_rows(spark):
+    rows, wanted = spark.range(-500, 20_000).select("id", (-F.col("id")).alias("word")), spark.range(-500, 20_000, 97)
+    kept = near._may_hold(rows, wanted)
+    assert kept.columns == ["id", "word"] and kept.join(wanted, "id").count() == wanted.count()
+    assert kept.count() < 1.2 * wanted.count()
