@@ -38,12 +38,22 @@ NOTICES = [
     ("mpl-2", 2, "mozilla public license version 2 0"),
 ]
 
+#: Words that tell one license from another; a notice's own must stand unchanged.
+TELLING = {"2", "3", "nc", "sa", "mit", "lesser"}
+
+
+def whole_words(text: str, start: int, end: int) -> set[str]:
+    """The words of a span, those that its ends cut included whole."""
+    last = text.find(" ", end)
+    return set(text[text.rfind(" ", 0, start + 1) + 1: last if last >= 0 else len(text)].split())
+
 
 class NoticeFinder:
     """Finds notices with bounded errors in texts of words and single blanks."""
 
     def __init__(self, notices: Sequence[tuple[str, int, str]] = NOTICES) -> None:
         self.notices = notices
+        self.telling = [TELLING.intersection(words.split()) for _, _, words in notices]
         self.patterns = [regex.compile(f"(?b)(?:{regex.escape(words)}){{e<={edits}}}")
                          for _, edits, words in notices]
         uses: dict[str, list[tuple[int, int]]] = {}
@@ -68,7 +78,7 @@ class NoticeFinder:
                 checked.add((k, begin))
                 low = max(0, begin - edits)
                 match = self.patterns[k].search(text, low, begin + len(words) + edits)
-                if match:
+                if match and self.telling[k] <= whole_words(text, *match.span()):
                     errors = sum(match.fuzzy_counts)
                     found.add((errors / len(words), match.start(), match.end(), label, errors))
         kept: list[tuple[int, int, str, int, float]] = []

@@ -5,15 +5,17 @@ Every other long run of token characters with a digit is a candidate.  A
 convolutional network over characters reads the candidate with its surrounding
 context and decides.  It is trained in NumPy on a bounded sample of examples.
 Positives are the patterns' findings, also moved to ordinary prose, away from
-their keyword; negatives are runs that are plainly numbers, paths or joined
-words.  Whatever else no pattern finds has no label.  The network is calibrated
+their keyword, and keys of other alphabets and lengths made in their place;
+negatives are UUIDs and runs that are plainly numbers, paths or joined words.  Whatever else no pattern finds has no label.  The network is calibrated
 on examples held back, and its threshold is the highest that still finds the
 wanted share of held-back secrets in prose, where no keyword gives them away.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice
@@ -39,6 +41,11 @@ HARMLESS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]{2,}(?:[A-Z][a-z]{2,})*[0-9]{0,
 PROSE = re.compile(r"[A-Za-z]{3,12}(?= )")
 KINDS = ["assign", "access", "hex", "learned"]
 
+#: Alphabets of the keys that are made from each finding, and how many are made.
+ALPHABETS = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+             string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits]
+KEYS = 128
+
 #: Characters of a candidate that one reading covers, and of context on either side.
 PIECE, CONTEXT = 64, 24
 WIDTH, FILTERS, ALPHABET = 5, 16, 129
@@ -79,8 +86,23 @@ class Example(NamedTuple):
 IN_PLACE, IN_PROSE, NUMBER, WORDS = range(4)
 
 
+def made_key(run: str) -> str:
+    """A random key in another alphabet and length, the same for the same run."""
+    draw = random.Random(xxh3_64_intdigest(run.encode()))
+    letters = draw.choice(ALPHABETS)
+    key = "".join(draw.choices(letters, k=draw.randint(16, 56)))
+    at = draw.randrange(len(key))
+    return key[:at] + draw.choice("0123456789") + key[at + 1:]
+
+
+def made_identifier(seed: str) -> str:
+    """A harmless identifier: hexadecimal digits in the groups of a UUID, the same for the same seed."""
+    digits = f"{random.Random(seed).getrandbits(128):032x}"
+    return "-".join([digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]])
+
+
 def examples(text: str) -> Iterator[Example]:
-    """Labelled runs of a text, and some of its words joined to a harmless run."""
+    """Labelled runs of a text, keys made from them, and some of its words joined to a harmless run."""
     known = base_spans(text)
     prose = [m for m in islice(PROSE.finditer(text), 64)
              if not any(start <= m.end() and m.start() < end for start, _, end in known)]
@@ -98,6 +120,8 @@ def examples(text: str) -> Iterator[Example]:
         if CANDIDATE.fullmatch(run) and not HARMLESS.fullmatch(run):
             yield Example(IN_PLACE, run, readings(text, start, end)[0].tobytes())
             yield in_prose(IN_PROSE, run, turn)
+            for copy in range(KEYS):
+                yield in_prose(IN_PROSE, made_key(f"{run}{copy}"), turn + copy + 1)
     for start, end in candidates(text, known):
         run = text[start:end]
         if HARMLESS.fullmatch(run):
@@ -105,6 +129,10 @@ def examples(text: str) -> Iterator[Example]:
     if len(prose) >= 4:
         joined = "-_/"[len(text) % 3].join([*(m[0] for m in prose[:4]), str(len(text))])
         yield in_prose(WORDS, joined, len(text))
+        first, *rest = (m[0] for m in prose[:4])
+        yield in_prose(WORDS, f"/{first}{len(text) % 100}/" + "/".join(rest), len(text) + 3)
+        yield in_prose(WORDS, made_identifier(joined), len(text) + 1)
+        yield in_prose(NUMBER, str(random.Random(joined).randrange(10**15, 10**20)), len(text) + 2)
 
 
 class Network(NamedTuple):

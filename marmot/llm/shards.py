@@ -10,9 +10,11 @@ counted per part; the counts (a fixed number) decide which ranks go where.
 
 from __future__ import annotations
 
+from math import gcd
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -96,6 +98,20 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", shard: str
         (places["slot"] + ranked["rank"] - places["first"]).alias(slot))
 
 
+def spread_slots(dealt: DataFrame, shards: int, total: int, shard: str = "shard", slot: str = "slot") -> DataFrame:
+    """Rows dealt by `assign_shards` with new slots, in which neighbours on the ring lie far apart.
+
+    Each shard's slots are stepped through by about 0.6 of its size, so copies of a
+    row, which are neighbours, are spread over their shard.  Slots stay gapless.
+    """
+    def new_slot(size: int) -> Column:
+        step = next((k for k in range(int(0.618 * size), size) if gcd(k, size) == 1), 1)
+        return F.pmod(F.col(slot) * step, F.lit(max(size, 1)))
+
+    larger = F.col(shard) < total % shards
+    return dealt.withColumn(slot, F.when(larger, new_slot(total // shards + 1)).otherwise(new_slot(total // shards)))
+
+
 def document_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Shard and slot of every document, with its size and the checksum of its text.
 

@@ -3,7 +3,9 @@
 import random
 import re
 
-from marmot.llm.licenses import NOTICES, PHRASES, NoticeFinder, license_report
+import pytest
+
+from marmot.llm.licenses import NOTICES, PHRASES, TELLING, NoticeFinder, license_report
 
 SCHEMA = "doc_id long, text string, phrases string, id long"
 
@@ -31,16 +33,24 @@ def test_phrases_match_a_plain_search(spark):
 def test_notices_with_edits_are_found():
     draw, finder = random.Random(5), NoticeFinder()
     for label, edits, words in NOTICES * 20:
-        text = list(words)
-        for _ in range(draw.randint(0, edits)):
-            at = draw.randrange(len(text))
-            text[at:at + 1] = draw.choice([[], ["q"], [text[at], "q"]])
-        found = finder.find("some words before " + "".join(text) + " and after")
+        text = [list(word) for word in words.split()]
+        for _ in range(draw.randint(0, edits)):  # anywhere but in the words that tell licenses apart
+            word = draw.choice([word for word in text if "".join(word) not in TELLING and len(word) > 3])
+            at = draw.randrange(1, len(word) - 1)
+            word[at:at + 1] = draw.choice([[], ["q"], [word[at], "q"]])
+        found = finder.find("some words before " + " ".join(map("".join, text)) + " and after")
         assert found and max(f[3] for f in found) <= edits
         if edits > 2 and label not in ("gpl-2", "gpl-3"):
             assert label in [f[2] for f in found]
 
 
+@pytest.mark.parametrize("text", ["licensed under cc by nd 4 0", "licensed under the apache license version 1 1",
+                                  "mozilla public license version 1 1", "gnu general public license version 1",
+                                  "licensed under the apache license version 21"])
+def test_other_licenses_are_not_taken_for_known_ones(text):
+    assert NoticeFinder().find(f" it is {text} since then ") == []
+
+
 def test_prose_and_near_misses_have_no_notice():
     finder = NoticeFinder()
     assert finder.find(" the boats were licensed by the harbour under an old law ") == []

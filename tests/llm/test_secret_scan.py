@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 
@@ -115,3 +116,26 @@ def test_long_candidates_are_read_to_their_end_and_no_rows(spark):
     assert len(readings("x" * 1000, 0, 1000)) == -(-1000 // PIECE)
     assert find_secrets(spark.createDataFrame([], SCHEMA), None).collect() == []
     assert secret_report(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_finds_keys_of_kinds_it_never_saw(spark, sf001):
+    """Trained on a corpus whose findings are of few kinds; all keys here are made up for the test."""
+    network = secret_scan.learn_secrets(spark.read.parquet(f"{sf001}/documents.parquet"))
+    draw = random.Random(5)
+    letters = string.ascii_letters + string.digits
+    any_of = lambda alphabet, size: "".join(draw.choices(alphabet, k=size))
+    name = lambda: "_".join(draw.choices(["report", "final", "draft", "Summer", "holiday", "minutes"], k=3))
+    secret = [lambda: "ghp_" + any_of(letters, 36), lambda: "sk-" + any_of(letters, 32),
+              lambda: any_of(letters + "-_", 43)]
+    harmless = [lambda: "-".join(any_of("0123456789abcdef", size) for size in (8, 4, 4, 4, 12)),
+                lambda: f"{name()}_{draw.randint(1, 2026)}", lambda: any_of("0123456789", 16)]
+
+    def share(make):
+        found = 0
+        for _ in range(200):
+            text = f"Please look at {make()} before the meeting starts"
+            found += any(network.probabilities(secret_scan.readings(text, *span)).max() >= network.threshold
+                         for span in secret_scan.candidates(text, []))
+        return found / 200
+
+    assert min(map(share, secret)) >= 0.9 and max(map(share, harmless)) < 0.05

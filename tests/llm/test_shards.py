@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter
 
-from marmot.llm.shards import assign_shards, document_shards
+from marmot.llm.shards import assign_shards, document_shards, spread_slots
 
 SCHEMA = "doc_id long, text string, row string, point int"
 
@@ -29,6 +29,20 @@ def test_repeated_and_missing_keys_and_clashing_columns(spark):
     assert len({(r.shard, r.slot) for r in found.collect()}) == 440
 
 
+def test_copies_are_spread_over_their_shard(spark):
+    rows = [(k, f"t{k}", f"s{k % 4}", 0) for k in range(401) for _ in range(3)]
+    found = spread_slots(assign_shards(spark.createDataFrame(rows, SCHEMA), 4), 4, len(rows)).collect()
+    slots, sources = {}, Counter((r.shard, r.row) for r in found)
+    for r in found:
+        slots.setdefault((r.shard, r.doc_id), []).append(r.slot)
+    assert Counter(r.doc_id for r in found) == Counter(r[0] for r in rows)
+    for shard in range(4):
+        held = sorted(r.slot for r in found if r.shard == shard)
+        assert held == list(range(len(held)))
+        assert all(0.15 < sources[shard, f"s{k}"] / len(held) < 0.35 for k in range(4))
+    assert all(b - a > 20 for held in slots.values() for a, b in zip(sorted(held), sorted(held)[1:]))
+
+
 def test_no_rows(spark):
     assert assign_shards(spark.createDataFrame([], SCHEMA), 4).collect() == []
 
