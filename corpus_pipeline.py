@@ -14,7 +14,7 @@ from marmot.llm.contamination import benchmark_leaks
 from marmot.llm.mixture import mix_sources
 from marmot.llm.near_duplicates import near_duplicates
 from marmot.llm.quality import judge_documents
-from marmot.llm.shards import assign_shards
+from marmot.llm.shards import assign_shards, spread_slots
 from marmot.session import fresh_path, table_path
 from marmot.sources.materialize import materialize
 
@@ -49,14 +49,20 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents that the mix takes, as often as it takes them, shuffled in each task."""
+    """The documents that the mix takes, as often as it takes them, shuffled in each task.
+
+    A null source is a source of its own; null and empty texts have no words to take.
+    """
     copies = mix_sources(docs, shards=SHARDS).select("row", F.posexplode("shards").alias("copy", "shard"))
     return copies.sortWithinPartitions("shard", F.xxhash64("row.doc_id", "copy")).select("row.*")
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents with the shard and the slot they go to."""
-    return assign_shards(docs, SHARDS)
+    """All documents with the shard and the slot they go to, copies of one spread over their shard.
+
+    Null and empty texts are dealt like others; rows without an id by their other columns.
+    """
+    return spread_slots(assign_shards(docs, SHARDS), SHARDS, docs.count())
 
 
 STAGES = [
