@@ -21,8 +21,6 @@ the large side.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -87,40 +85,37 @@ def closure(edges: DataFrame) -> DataFrame:
     raise CycleError("hierarchy deeper than 2^64 levels")
 
 
-def walk(edges: DataFrame, starts: DataFrame, source: str, target: str) -> DataFrame:
-    """(node_id, relative, distance) of all nodes reached from chosen starts.
+def lineage(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Everything above and below chosen nodes: node_id, relation, relative, distance.
 
-    ``starts`` has node_id.  Each step follows the links of ``edges`` from the
-    column ``source`` to ``target`` for the newest relatives only, so the work
-    grows with what is found, not with the forest.
+    ``jumps`` leads from every node to its ancestor 1, 2, 4 and so on levels up.  What
+    is known of the chosen nodes up to some distance, jumped from once more, gives
+    all twice as far, so a forest of depth d takes about log2(d) rounds.
     """
-    newest = _stash(starts.select("node_id", F.col("node_id").alias("relative"),
-                                  F.lit(0).alias("distance")).distinct(), "walk")
-    found = []
-    while True:
-        seen = Observation()
-        nxt = edges.select(F.col(source).alias("relative"), F.col(target).alias("_next"))
-        newest = _stash(newest.join(nxt, "relative")
-                        .select("node_id", F.col("_next").alias("relative"),
-                                (F.col("distance") + 1).alias("distance"))
-                        .observe(seen, F.count(F.lit(1)).alias("rows"),
-                                 F.count_if(F.col("node_id") == F.col("relative")).alias("loops")),
-                        "walk")
-        if seen.get["loops"]:
+    jumps = _stash(edges_from_links(links).distinct(), "jumps")
+    known = starts.select("node_id").distinct()
+    known = known.join(jumps.select("node_id").unionByName(
+        jumps.select(F.col("parent").alias("node_id"))).distinct(), "node_id", "left_semi")
+    found = _stash(known.select("node_id", F.explode(F.array(F.lit("above"), F.lit("below"))).alias("relation"),
+                                F.col("node_id").alias("relative"), F.lit(0).alias("distance")), "lineage")
+    deepest = left = jumps.count()
+    step = 1
+    while left:
+        if step > deepest:
             raise CycleError("a node is its own ancestor")
-        found.append(newest)
-        if not seen.get["rows"]:
-            return reduce(DataFrame.unionByName, found)
-
-
-def lineage(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Everything above and below chosen nodes: node_id, relation, relative, distance."""
-    edges = edges_from_links(links)
-    known = starts.join(edges.select("node_id").unionByName(
-        edges.select(F.col("parent").alias("node_id"))).distinct(), "node_id", "left_semi")
-    above = walk(edges, known, "node_id", "parent").withColumn("relation", F.lit("above"))
-    below = walk(edges, known, "parent", "node_id").withColumn("relation", F.lit("below"))
-    return above.unionByName(below).select("node_id", "relation", "relative", "distance")
+        ways = jumps.select(F.lit("above").alias("relation"), F.col("node_id").alias("relative"),
+                            F.col("parent").alias("_next")).unionByName(
+            jumps.select(F.lit("below").alias("relation"), F.col("parent").alias("relative"),
+                         F.col("node_id").alias("_next")))
+        further = found.join(ways, ["relation", "relative"]).select(
+            "node_id", "relation", F.col("_next").alias("relative"), (F.col("distance") + step).alias("distance"))
+        found = _stash(found.unionByName(further), "lineage")
+        seen = Observation()
+        above = jumps.select(F.col("node_id").alias("parent"), F.col("parent").alias("_top"))
+        jumps = _stash(jumps.join(above, "parent").select("node_id", F.col("_top").alias("parent"))
+                       .observe(seen, F.count(F.lit(1)).alias("rows")), "jumps")
+        left, step = seen.get["rows"], 2 * step
+    return found.filter("distance > 0").select("node_id", "relation", "relative", "distance")
 
 
 def ancestors(links: DataFrame) -> DataFrame:

@@ -60,3 +60,19 @@ def test_cycle_is_an_error(spark):
                                   "node_id string, children array<string>")
     with pytest.raises(h.CycleError):
         h.subtree_sizes(lists)
+
+
+def test_lineage_of_a_long_chain_takes_few_steps(spark, monkeypatch):
+    links = spark.createDataFrame([(f"n{k}", f"n{k - 1}" if k else None) for k in range(300)] + [("n5", "n4")],
+                                  "node_id string, parent string")
+    starts = spark.createDataFrame([("n100",), ("n0",), ("nobody",)], "node_id string")
+    stored, stash = [], h._stash
+    monkeypatch.setattr(h, "_stash", lambda df, name: stored.append(name) or stash(df, name))
+    got = {tuple(row) for row in h.lineage(links, starts).collect()}
+    assert got == ({("n100", "above", f"n{100 - d}", d) for d in range(1, 101)}
+                   | {("n100", "below", f"n{100 + d}", d) for d in range(1, 200)}
+                   | {("n0", "below", f"n{d}", d) for d in range(1, 300)})
+    assert stored.count("lineage") <= 11
+    with pytest.raises(h.CycleError):
+        h.lineage(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "node_id string, parent string"),
+                  spark.createDataFrame([("a",)], "node_id string"))
