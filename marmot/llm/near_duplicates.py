@@ -190,13 +190,12 @@ def _may_hold(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     All wanted rows pass, and few others until there are millions of wanted ids.
     """
-    code = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS))
-    word, bit = F.shiftright(code, 6), F.expr("shiftleft(1L, cast(code % 64 as int))")
-    bits = (wanted.select(code.alias("code")).select(F.shiftright("code", 6).alias("word"), bit.alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    return (rows.select("*", code.alias("code"), word.alias("word"))
-            .join(F.broadcast(bits), "word")  # at most FILTER_WORDS rows
-            .where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns))
+    code = F.pmod(F.xxhash64("id"), F.lit(64 * FILTER_WORDS)).alias("_code")
+    word, bit = F.shiftright("_code", 6).alias("_word"), F.expr("shiftleft(1L, cast(_code % 64 as int))")
+    bits = wanted.select(code).select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return (rows.select("*", code).select("*", word)
+            .join(F.broadcast(bits), "_word")  # at most FILTER_WORDS rows
+            .where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns))
 
 
 def _links(texts: DataFrame, signatures: DataFrame, banded: DataFrame, percent: int) -> DataFrame:
