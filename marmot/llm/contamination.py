@@ -1,16 +1,17 @@
 """Benchmark passages inside documents, found by fingerprints of item-sized windows.
 
 Every benchmark item gets a 128-bit SimHash of its five-word shingles, weighted
-by how few different item texts share them in the whole benchmark.  Fingerprints are indexed in eight blocks of 16
-bits, each also under all values up to three bits away: two fingerprints within
-31 bits agree so far in at least one block, so none within that radius is
-missed.  In a document, a window of an item's length is fingerprinted wherever
+by how few different item texts share them in the whole benchmark.  Fingerprints
+are indexed in eight blocks of 16 bits, and a window looks under all values up to
+three bits away from each of its own: two fingerprints within 31 bits agree so
+far in at least one block, so none within that radius is missed.  In a document, a window of an item's length is fingerprinted wherever
 one of the item's shingles stands in its place; windows without any shingle of
 the benchmark cannot be similar to it.  Candidates from the index are verified
 by their exact weighted shingle similarity.
 
-The benchmark is a set of queries put to all documents in blocks of bounded
-size, so neither it nor the documents are ever gathered in one place.
+The benchmark is a set of queries.  One reading of the documents looks for about
+eight million bytes of them, some ten thousands of items; a larger benchmark takes
+another reading for each further part, so no task ever holds more.
 """
 
 from __future__ import annotations
@@ -32,10 +33,12 @@ from marmot.sources.materialize import materialize
 
 BLOCKS, BLOCK_BITS, NEAR_BITS = 8, 16, 3
 RADIUS = BLOCKS * (NEAR_BITS + 1) - 1
-#: Benchmark items that one pass over the documents looks for, about.
-ITEMS_AT_ONCE = 1000
+#: Bytes of item texts that one reading of the documents looks for, about.
+BYTES_AT_ONCE = 1 << 23
 NEAR_MASKS = np.array([sum(1 << bit for bit in bits) for size in range(NEAR_BITS + 1)
                        for bits in combinations(range(BLOCK_BITS), size)], np.uint16)
+#: Where the values of each block begin in an index over all blocks.
+BLOCK_STARTS = np.arange(BLOCKS)[:, None] << BLOCK_BITS
 
 
 def simhash(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -62,18 +65,25 @@ def item_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(TO_WORDS).split()
 
 
+def spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """`counts[k]` consecutive numbers from `starts[k]` on, for every k."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class PassageIndex:
     """Finds windows of a text that are similar to one of the items.
 
+    An item may come several times, with different texts.
+
     `shared` has the number of different item texts that hold a shingle, for
     those that more than one holds.
     """
 
     def __init__(self, items: Sequence[tuple[object, bytes | None]], shared: dict[int, int] | None = None) -> None:
-        words = {item: item_words(text) for item, text in items}
-        self.names = [item for item, said in words.items() if said]
-        self.codes = [shingle_codes(words[item]) for item in self.names]
-        self.lengths = np.array([len(words[item]) for item in self.names])
+        words = [(item, said) for item, text in items if (said := item_words(text))]
+        self.names = [item for item, _ in words]
+        self.codes = [shingle_codes(said) for _, said in words]
+        self.lengths = np.array([len(said) for _, said in words])
         self.shortest = int(self.lengths.min()) if self.names else 0
         found = np.concatenate([np.empty(0, np.uint64), *self.codes])
         owners = np.repeat(np.arange(len(self.names)), [len(c) for c in self.codes])
@@ -84,12 +94,10 @@ class PassageIndex:
         self.weights = np.array([1 / (shared or {}).get(code, 1) for code in self.known.view(np.int64).tolist()])
         self.prints = np.array([simhash(c, self.weight(c)) for c in self.codes],
                                np.uint16).reshape(-1, BLOCKS)
-        self.near = []
-        for block in range(BLOCKS):
-            values = (self.prints[:, block, None] ^ NEAR_MASKS).ravel()
-            ranked = np.argsort(values, kind="stable")
-            self.near.append((np.searchsorted(values[ranked], np.arange(2**BLOCK_BITS + 1)),
-                              ranked // len(NEAR_MASKS)))
+        values = (self.prints + BLOCK_STARTS.T).ravel()
+        order = np.argsort(values, kind="stable")
+        self.ranked = order // BLOCKS
+        self.starts = np.searchsorted(values[order], np.arange((BLOCKS << BLOCK_BITS) + 1))
 
     def weight(self, codes: np.ndarray) -> np.ndarray:
         """One over the number of item texts that hold a shingle; the mean of the others if none does."""
@@ -99,12 +107,13 @@ class PassageIndex:
 
     def within_radius(self, window: np.ndarray) -> np.ndarray:
         """Items whose fingerprints differ from the window's in at most RADIUS bits."""
-        items = np.unique(np.concatenate([items[starts[value]:starts[int(value) + 1]] for value, (starts, items)
-                                          in zip(window, self.near)]))
+        values = ((window[:, None] ^ NEAR_MASKS) + BLOCK_STARTS).ravel()
+        first = self.starts[values]
+        items = np.unique(self.ranked[spans(first, self.starts[values + 1] - first)])
         return items[np.bitwise_count(self.prints[items] ^ window).sum(axis=1) <= RADIUS]
 
     def search(self, text: bytes | None, percent: int) -> list[tuple[object, int, float]]:
-        """(item, first word, similarity) of each item's best window in a text."""
+        """(item, first word, similarity) of the best window in a text for each text of an item."""
         words = item_words(text)
         if not self.names or not words:
             return []
@@ -121,7 +130,7 @@ class PassageIndex:
             if not len(hits):
                 continue
             counts = np.searchsorted(self.found, codes[hits], "right") - low[hits]
-            places = np.repeat(low[hits] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            places = spans(low[hits], counts)
             starts = np.maximum(np.repeat(hits, counts) - self.offsets[places], 0)
             widths = np.maximum(self.lengths[self.owners[places]] - size + 1, 1)
             for start, width in np.unique(np.stack([starts, widths]), axis=1).T.tolist():
@@ -164,23 +173,27 @@ def _search(batches: Iterator[pd.DataFrame], items: list[tuple[object, bytes | N
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text", percent: int = 80) -> DataFrame:
-    """One row per document and benchmark item it contains: where, and how similar.
+    """One row per document id and benchmark item it contains: where, and how similar.
 
-    `first_word` counts from 0.  Items that share an id count once, with one of
-    their texts; null and blank items and documents match nothing.
+    `first_word` counts from 0.  All texts of an item are looked for, and the most
+    similar window counts, the first at a tie.  Repeated rows count once, and rows
+    without an id as one document.  Null and blank items and documents match nothing.
     """
-    queries = items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text")) \
-        .groupBy("item").agg(F.min("text").alias("text"))
+    queries = items.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text")).distinct()
     queries = materialize(with_shared_shingles(queries), fresh_path(docs.sparkSession, "benchmark-items"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    blocks = queries.count() // ITEMS_AT_ONCE + 1
+    size = queries.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    blocks = size // BYTES_AT_ONCE + 1
     kinds = [table.schema[name].dataType.simpleString() for table, name in ((docs, id_col), (items, item_col))]
     found = []
     for block in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
+        part = queries.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         named = sorted(((row["item"], row["text"]) for row in part), key=str)
         shared = {one["code"]: one["holders"] for row in part for one in row["shared"] or []}
         found.append(texts.mapInPandas(
             partial(_search, items=named, shared=shared, percent=percent),
             f"id {kinds[0]}, item {kinds[1]}, first_word long, similarity double"))
-    return reduce(DataFrame.unionByName, found).withColumnsRenamed({"id": id_col, "item": item_col})
+    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"))).alias("best")
+    return reduce(DataFrame.unionByName, found).groupBy("id", "item").agg(best).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.before")).alias("first_word"),
+        "best.similarity")

@@ -49,7 +49,13 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, base_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokens of every document; the vocabulary is looked up in TOKENIZER_DIR unless given."""
+    """Tokens of every document under a unigram model.
+
+    `vocabulary` is a sentencepiece model file.  Counts equal the tokenizer's own
+    only for a unigram model.  The default, piece_bpe_32k.model in TOKENIZER_DIR,
+    is a merge model: its pieces are weighed by rank, so the counts are an
+    estimate and not what that tokenizer would return.
+    """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(documents(spark, base_dir), read_pieces(path))
 

@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 
 from marmot.llm.columns import words
 
-SYMBOLS, BARS = "#*$%&|<>", "|»›"
-#: Notices that a site puts on every page, in lower case.
-BOILERPLATE = ["all rights reserved", "accept cookies", "cookie policy", "enable javascript",
-               "lorem ipsum", "privacy policy", "sign up for our newsletter", "terms of use"]
+SYMBOLS, BARS = "#*$%&|<>", "|»›>"
+#: Notices and buttons that a site puts on every page, in lower case: English,
+#: German, Spanish, French.
+BOILERPLATE = [
+    "all rights reserved", "accept cookies", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
+    "share on facebook", "share on twitter", "sign up for our newsletter", "skip to content", "terms of use",
+    "alle rechte vorbehalten", "auf facebook teilen", "cookies akzeptieren", "datenschutzerklärung",
+    "newsletter abonnieren", "nutzungsbedingungen",
+    "aceptar cookies", "compartir en facebook", "política de cookies", "política de privacidad",
+    "términos de uso", "todos los derechos reservados",
+    "accepter les cookies", "conditions d'utilisation", "mentions légales", "partager sur facebook",
+    "politique de confidentialité", "tous droits réservés"]
 #: Share of a line's words that its notices must make up for the line to fail.
 LEAST_NOTICE = 0.2
 #: Most bars, symbols and exclamation marks per word, and fewest different words per word.

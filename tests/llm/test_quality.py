@@ -58,5 +58,15 @@ def test_an_article_that_mentions_a_notice_keeps_its_text(spark):
     assert [found[k].clean_text for k in range(4)] == [*texts[:2], article, article]
 
 
+def test_notices_and_paths_of_other_languages_go(spark):
+    article = " ".join(f"word{k}" for k in range(60))
+    lines = ["Alle Rechte vorbehalten.", "Todos los derechos reservados.", "© 2021 Exemple. Tous droits réservés.",
+             "Share on Facebook", "Home > News > Sport > Football > Results", "POLÍTICA DE PRIVACIDAD"]
+    prose = ["Er hat sich alle Rechte an dem Buch gesichert.", "Si a > b y b > c, entonces a es mayor que c."]
+    rows = [(k, f"{line}\n{article}", None, None) for k, line in enumerate(lines + prose)]
+    found = {r.row.doc_id: r.clean_text for r in clean_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[k] for k in range(len(rows))] == [article] * len(lines) + [f"{line}\n{article}" for line in prose]
+
+
 def test_no_documents(spark):
     assert document_quality(spark.createDataFrame([], SCHEMA)).collect() == []
