@@ -9,6 +9,9 @@ characters is rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ BOILERPLATE = [
     "términos de uso", "todos los derechos reservados",
     "accepter les cookies", "conditions d'utilisation", "mentions légales", "partager sur facebook",
     "politique de confidentialité", "tous droits réservés"]
+#: Parts of words that tell a text with notices: every notice has one of them.
+TELLING = ["cookie", "facebook", "twitter", "newsletter", "javascript", "reserv", "réserv", "vorbehalten", "privac",
+           "datenschutz", "confidentialit", "lorem ipsum", "skip to content", "terms of use", "nutzungsbed",
+           "términos de uso", "d'utilisation", "mentions l"]
 #: Share of a line's words that its notices must make up for the line to fail.
 LEAST_NOTICE = 0.2
 #: Most bars, symbols and exclamation marks per word, and fewest different words per word.
@@ -49,7 +56,7 @@ def _line_fails(one: Column, marks: Column, notice: Column) -> Column:
     """Whether a line is navigation, symbols, shouting, repetition or boilerplate.
 
     `marks` and `notice` say whether the whole text has any symbol, bar or
-    exclamation mark, and any notice; most texts have none, which settles most
+    exclamation mark, and any telling part of a notice; most texts have none, which settles most
     rules for all of their lines.
     """
     line, n = one["line"], F.size(one["words"])
@@ -73,10 +80,8 @@ def clean_lines(docs: DataFrame, text_col: str = "text", most_lost: float = MOST
     its clean text is the text itself.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    low = F.lower(text)
-    notice = low.contains(BOILERPLATE[0])
-    for phrase in BOILERPLATE[1:]:
-        notice = notice | low.contains(phrase)
+    # One element, so that the text is lower-cased once for all parts.
+    notice = F.exists(F.array(F.lower(text)), lambda low: reduce(or_, map(low.contains, TELLING)))
     # Lines without tabs and the like are split at single blanks, which is quicker.
     tabs = text.rlike("[\t\x0b\f\r]")
     said = lambda line: F.when(tabs, words(line)).otherwise(F.array_remove(F.split(line, " "), ""))

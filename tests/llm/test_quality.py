@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from marmot.llm.quality import clean_lines, document_quality
+from marmot.llm.quality import BOILERPLATE, TELLING, clean_lines, document_quality
 
 SCHEMA = "doc_id long, text string, lines string, said long"
 
@@ -68,5 +68,9 @@ def test_notices_and_paths_of_other_languages_go(spark):
     assert [found[k] for k in range(len(rows))] == [article] * len(lines) + [f"{line}\n{article}" for line in prose]
 
 
+def test_every_notice_has_a_telling_part():
+    assert all(any(part in notice for part in TELLING) for notice in BOILERPLATE)
+
+
 def test_no_documents(spark):
     assert document_quality(spark.createDataFrame([], SCHEMA)).collect() == []
