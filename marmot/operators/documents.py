@@ -144,8 +144,8 @@ def two_awards_in_year(docs: DataFrame, year: int, at_least: int = 2) -> DataFra
             .filter(F.col("n") >= at_least))
 
 
-def contrib_peers(docs: DataFrame, anchor_id: str) -> DataFrame:
-    """For each contribution of the anchor, the names of all who share it.
+def _people_by_contribution(docs: DataFrame, anchor_id: str) -> DataFrame:
+    """(contribution, person): everyone who shares a contribution of the anchor.
 
     The anchor's distinct contributions come from a single document, so the
     table joined against is bounded by one row's array and is broadcast.
@@ -159,9 +159,20 @@ def contrib_peers(docs: DataFrame, anchor_id: str) -> DataFrame:
     named = F.when(F.col("name").isNull(), F.struct(
         F.col("_key"), F.lit(None).cast("struct<first:string,last:string>").alias("who"))
     ).otherwise(person)
-    return (held.join(F.broadcast(wanted), "contribution")
+    return held.join(F.broadcast(wanted), "contribution").select("contribution", named.alias("person"))
+
+
+def contrib_peer_chunks(docs: DataFrame, anchor_id: str, size: int = 1000) -> DataFrame:
+    """(contribution, chunk, n, people): the peers of each contribution, at most ``size`` in a list."""
+    return (chunked_lists(_people_by_contribution(docs, anchor_id), "contribution", "person", size)
+            .select("contribution", "chunk", "n", F.col("items.who").alias("people")))
+
+
+def contrib_peers(docs: DataFrame, anchor_id: str) -> DataFrame:
+    """For each contribution of the anchor, the names of all who share it."""
+    return (_people_by_contribution(docs, anchor_id)
             .groupBy("contribution")
-            .agg(F.sort_array(F.collect_list(named)).alias("_people"))
+            .agg(F.sort_array(F.collect_list("person")).alias("_people"))
             .select("contribution", F.col("_people.who").alias("people")))
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marmot.operators.chunks import chunked_lists
 from marmot.session import fresh_path
 from marmot.sources.materialize import materialize
 
@@ -207,6 +208,16 @@ def siblings(tree_children: DataFrame) -> DataFrame:
             .select("node_id", "sibling"))
 
 
+def sibling_chunks(tree_children: DataFrame, size: int = 1000) -> DataFrame:
+    """(parent, chunk, n, children): each parent's distinct children, at most ``size`` in a list.
+
+    Nodes in lists of one parent are siblings, so this says the same as
+    ``siblings`` in one entry per node instead of one per pair.
+    """
+    return (chunked_lists(edges_from_child_lists(tree_children), "parent", "node_id", size)
+            .withColumnRenamed("items", "children"))
+
+
 def subtree_sizes(tree_children: DataFrame) -> DataFrame:
     """(node_id, descendants, height) for every node of a child-list forest.
 

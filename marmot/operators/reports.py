@@ -284,17 +284,27 @@ def purchases_with_name_default(accounts: DataFrame, purchases: DataFrame,
     )
 
 
+def _names_with_fewest(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """(n, name) of every looked-up buyer name tied for the fewest purchases."""
+    per_name = (purchases_with_name_default(accounts, purchases)
+                .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+    return per_name.join(F.broadcast(per_name.agg(F.min("n").alias("n"))), "n")
+
+
+def least_active_name_chunks(accounts: DataFrame, purchases: DataFrame, size: int = 1000) -> DataFrame:
+    """(purchases, chunk, n, names): the names tied for the fewest purchases, at most ``size`` in a list."""
+    fewest = _names_with_fewest(accounts, purchases).withColumnRenamed("n", "purchases")
+    return chunked_lists(fewest, "purchases", "name", size).withColumnRenamed("items", "names")
+
+
 def least_active_names(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Fewest purchases per looked-up buyer name, and the names holding it.
 
     One row: n, the smallest per-name count, and names, every name with that
     count in code-point order joined by commas.
     """
-    per_name = (purchases_with_name_default(accounts, purchases)
-                .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
-    lowest = per_name.agg(F.min("n").alias("n"))
     return (
-        per_name.join(F.broadcast(lowest), "n")
+        _names_with_fewest(accounts, purchases)
         .groupBy("n")
         .agg(F.array_join(F.sort_array(F.collect_list("name")), ",").alias("names"))
     )

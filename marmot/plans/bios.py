@@ -6,7 +6,9 @@ award_org_year_counts, distinct_award_orgs, ids_by_birth_year,
 birth_year_id_chunks (the same in lists of bounded length), bio_id_range,
 bio_count, bio_with_max_id, contrib_popularity, find_bio_by_name,
 bios_with_contrib, award_after_year(_any), few_awards_or_contrib,
-first_name_regex_sorted, two_awards_in_year, contrib_peers, first_bio_by_org.
+first_name_regex_sorted, two_awards_in_year, contrib_peers, contrib_peer_chunks (the
+same in lists of bounded length), first_bio_by_org, bios_change_report (what a
+batch of edits added, removed and changed).
 Search: text_postings (stored index), search_term, search_phrase,
 text_search_union, bios_search_ranked (best matches of several words).  Edits return the whole collection after the change:
 bios_insert, bio_rekey, contrib_push, set_comments, unset_death,
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marmot.operators import documents as q
 from marmot.operators import updates as u
+from marmot.operators.changes import changed_fields
 from marmot.operators.spellings import standard_spellings, unify_award_names
 from marmot.session import fresh_path
 from marmot.sources.documents import new_documents, read_bios
@@ -142,6 +145,18 @@ def contrib_peers(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.contrib_peers(_docs(spark, base_dir), ANCHOR_ID)
 
 
+def contrib_peer_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return q.contrib_peer_chunks(_docs(spark, base_dir), ANCHOR_ID)
+
+
+def bios_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What pulls, an award update, a push, deletions and inserts do to the collection, one after another."""
+    before = _docs(spark, base_dir)
+    after = u.update_first_award(u.pull_awards_of_year(before, DELETE_YEAR), FIRST_AWARD_BY, FIRST_AWARD_YEAR)
+    after = u.delete_ids(u.push(after, u.match_name(*PERSON), "contribs", PUSHED), DELETE_IDS)
+    return changed_fields(before, u.insert(after, new_documents(spark, NEW_DOCS)), "_id")
+
+
 def first_bio_by_org(spark: SparkSession, base_dir: str) -> DataFrame:
     return q.first_bio_by_org(_docs(spark, base_dir), ORG)
 

@@ -22,6 +22,10 @@ that folder and returns the report as a DataFrame.  Copies of a purchase
 * customer_purchase_bags — each buyer's purchases nested in one list.
 * customer_purchase_chunks — the same in lists of bounded length.
 * customer_segments — buyers in five groups by how often, how much and how recently they buy.
+* customer_visits — each customer's purchases grouped into visits, at most a day between two.
+* customer_abc_classes — customers by their weight in revenue: 80%, the next 15%, the rest.
+* monthly_sales_cube — sales by month, country and age group with every subtotal.
+* least_active_name_chunks — the names tied for the fewest purchases, in lists of bounded length.
 * union_tagged_records — customers and purchases stacked with a tag.
 * approx_buyers_by_country / approx_total_quantiles — buyers per country and
   median and 90th percentile of totals per country.
@@ -34,7 +38,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marmot.operators import reports, sketches
+from marmot.operators import reports, sales, sketches
 from marmot.operators.segments import segments
 from marmot.session import fresh_path
 from marmot.sources.materialize import materialize
@@ -55,6 +59,22 @@ def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchases")
 
 
+def customer_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.visits(_purchases(spark, base_dir))
+
+
+def customer_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.abc_classes(_purchases(spark, base_dir))
+
+
+def monthly_sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.monthly_sales_cube(_accounts(spark, base_dir), _purchases(spark, base_dir))
+
+
+def least_active_name_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.least_active_name_chunks(_accounts(spark, base_dir), _purchases(spark, base_dir))
+
+
 def customer_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_totals(_purchases(spark, base_dir))
 
@@ -276,3 +296,37 @@ SELECT CAST(cohort AS DATE) AS cohort,
        any_value(customers) AS customers, count(*) AS active, count(*) / any_value(customers) AS share
 FROM m JOIN f USING (cid) JOIN s USING (cohort) GROUP BY 1, 2
 """
+
+CUSTOMER_VISITS_SQL = """
+WITH p AS (SELECT DISTINCT tid, cid, total, ts FROM purchases WHERE cid IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS begins
+      FROM p WINDOW w AS (PARTITION BY cid ORDER BY ts, tid)),
+v AS (SELECT *, CAST(sum(begins) OVER (PARTITION BY cid ORDER BY ts, tid) AS BIGINT) AS visit FROM g)
+SELECT cid, visit, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n,
+       CAST(coalesce(sum(total), 0) AS DECIMAL(22,2)) AS revenue
+FROM v GROUP BY 1, 2
+"""
+
+CUSTOMER_ABC_CLASSES_SQL = """
+WITH p AS (SELECT DISTINCT tid, cid, total FROM purchases WHERE cid IS NOT NULL),
+c AS (SELECT cid, CAST(coalesce(sum(total), 0) AS DECIMAL(22,2)) AS revenue FROM p GROUP BY 1),
+o AS (SELECT *, row_number() OVER w AS pos, sum(revenue) OVER w - revenue AS before,
+             (SELECT sum(revenue) FROM c WHERE revenue > 0) AS earned
+      FROM c WINDOW w AS (ORDER BY revenue DESC, cid ROWS UNBOUNDED PRECEDING))
+SELECT cid, pos, revenue, CASE WHEN revenue <= 0 THEN 'C' WHEN 100 * before < 80 * earned THEN 'A'
+                               WHEN 100 * before < 95 * earned THEN 'B' ELSE 'C' END AS class
+FROM o
+"""
+
+MONTHLY_SALES_CUBE_SQL = """
+WITH s AS (
+  SELECT DISTINCT tid, cid, total, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month,
+         country_code, CAST(age // 10 * 10 AS INTEGER) AS age_group
+  FROM purchases JOIN accounts USING (cid))
+SELECT concat_ws(',', CASE grouping(month) WHEN 0 THEN 'month' END,
+                 CASE grouping(country_code) WHEN 0 THEN 'country_code' END,
+                 CASE grouping(age_group) WHEN 0 THEN 'age_group' END) AS dims,
+       month, country_code, age_group, count(*) AS n, count(DISTINCT cid) AS buyers,
+       CAST(coalesce(sum(total), 0) AS DECIMAL(22,2)) AS revenue
+FROM s GROUP BY CUBE (month, country_code, age_group)
+"""

@@ -9,6 +9,7 @@
 * tree_parent_of / tree_descendants / tree_siblings / subtree_sizes — parents,
   all descendants with depth, siblings, and descendant counts and heights of
   a child-list forest.
+* tree_sibling_chunks — siblings as each parent's children, in lists of bounded length.
 """
 
 from __future__ import annotations
@@ -69,6 +70,10 @@ def tree_siblings(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.siblings(_lists(spark, base_dir))
 
 
+def tree_sibling_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return h.sibling_chunks(_lists(spark, base_dir))
+
+
 def subtree_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     return h.subtree_sizes(_lists(spark, base_dir))
 

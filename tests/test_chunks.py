@@ -2,9 +2,9 @@
 
 import pytest
 
-from marmot.operators import documents, reports
+from marmot.operators import documents, hierarchy, reports
 from marmot.operators.chunks import chunked_lists
-from marmot.plans import bios
+from marmot.plans import bios, customers, trees
 from marmot.sources.tables import read_table
 
 
@@ -33,3 +33,27 @@ def test_equal_rows_and_empty_tables(spark):
     rows = spark.createDataFrame([(1, "a")] * 10 + [(None, "b")], "k int, v string")
     assert sorted(r.n for r in chunked_lists(rows, "k", "v", 4).collect()) == [2, 4, 4]
     assert chunked_lists(rows.limit(0), "k", "v", 4).collect() == []
+
+
+def test_peers_names_and_siblings_in_bounded_lists(spark, sf0001):
+    accounts, purchases = read_table(spark, sf0001, "accounts"), read_table(spark, sf0001, "purchases")
+    names = reports.least_active_name_chunks(accounts, purchases, 3).collect()
+    (whole,) = customers.least_active_names(spark, sf0001).collect()
+    assert ",".join(sorted(name for r in names for name in r.names)) == whole.names
+    assert {r.purchases for r in names} == {whole.n}
+
+    peers = documents.contrib_peer_chunks(bios._docs(spark, sf0001), bios.ANCHOR_ID, 3).collect()
+    found = {}
+    for r in peers:
+        found.setdefault(r.contribution, []).extend(r.people)
+    assert {k: sorted(map(repr, people)) for k, people in found.items()} == {
+        r.contribution: sorted(map(repr, r.people)) for r in bios.contrib_peers(spark, sf0001).collect()}
+
+    lists = read_table(spark, sf0001, "tree_children")
+    children = hierarchy.sibling_chunks(lists, 3).collect()
+    family = {}
+    for r in children:
+        family.setdefault(r.parent, set()).update(r.children)
+    pairs = {(a, b) for nodes in family.values() for a in nodes for b in nodes if a != b}
+    assert {tuple(r) for r in trees.tree_siblings(spark, sf0001).collect()} == pairs
+    assert all(r.n <= 3 for r in [*names, *peers, *children])

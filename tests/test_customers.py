@@ -18,6 +18,9 @@ CASES = [
     ("daily_revenue", customers.DAILY_REVENUE_SQL),
     ("least_active_customers", customers.LEAST_ACTIVE_CUSTOMERS_SQL),
     ("customer_retention", customers.CUSTOMER_RETENTION_SQL),
+    ("customer_visits", customers.CUSTOMER_VISITS_SQL),
+    ("customer_abc_classes", customers.CUSTOMER_ABC_CLASSES_SQL),
+    ("monthly_sales_cube", customers.MONTHLY_SALES_CUBE_SQL),
     ("least_active_one", customers.LEAST_ACTIVE_ONE_SQL),
     ("least_active_names", customers.LEAST_ACTIVE_NAMES_SQL),
     ("purchases_with_customer", customers.PURCHASES_WITH_CUSTOMER_SQL),

@@ -11,6 +11,7 @@ CASES = [
     ("top_words", text.TOP_WORDS_SQL),
     ("approx_frequent_words", text.APPROX_FREQUENT_WORDS_SQL),
     ("brace_record_ingest", text.BRACE_RECORD_INGEST_SQL),
+    ("accounts_merge_exports", text.ACCOUNTS_MERGE_EXPORTS_SQL),
     ("salary_gender_counts", text.SALARY_GENDER_COUNTS_SQL),
 ]
 
