@@ -57,3 +57,17 @@ def test_peers_names_and_siblings_in_bounded_lists(spark, sf0001):
     pairs = {(a, b) for nodes in family.values() for a in nodes for b in nodes if a != b}
     assert {tuple(r) for r in trees.tree_siblings(spark, sf0001).collect()} == pairs
     assert all(r.n <= 3 for r in [*names, *peers, *children])
+
+
+def test_rows_of_a_busy_key_are_not_gathered(spark):
+    rows = spark.range(50).selectExpr("IF(id < 40, 1, id) AS k", "id AS v")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        chunks = chunked_lists(rows, "k", "v", 4)
+        found = chunks.collect()
+        assert "SortMergeJoin" not in chunks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(v for r in found for v in r["items"]) == list(range(50))
+    assert max(r.n for r in found) <= 4
