@@ -71,20 +71,23 @@ def add_to_totals(changes: DataFrame, batch_id: int, path: str, keys: Sequence[s
     _write_batch(changes, batch_id, path)
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+def first_deliveries(batch: DataFrame, batch_id: int, seen_path: str, store: Sink | None = None) -> DataFrame:
     """The batch's purchases that no earlier batch had, one row per tid.
 
-    Their ids are stored by sale date.  What the same batch stored in an attempt
-    that was cut short does not count as seen.
+    They are handed to ``store``, then their ids are stored by sale date.  What the
+    same batch stored in an attempt that was cut short does not count as seen.
     """
     spark = batch.sparkSession
     rows = distinct_purchases(batch).withColumn("sale_date", utc_date("ts"))
     if batch_id:
-        days = [r[0] for r in rows.select("sale_date").distinct().collect()]
+        days = [r[0] for r in batch.select(utc_date("ts")).distinct().collect()]
         seen = (spark.read.schema(f"tid long, sale_date date, {BATCH} long").parquet(seen_path)
                 .filter((F.col(BATCH) < batch_id) & F.col("sale_date").isin(days)))
         rows = rows.join(seen.select("tid"), "tid", "left_anti")
     rows = rows.select(*batch.columns, "sale_date").persist()
+    # Writing to seen_path makes Spark forget rows cached from it, so they are used before.
+    if store:
+        store(rows, batch_id)
     _write_batch(rows.select("tid", "sale_date"), batch_id, seen_path, ("sale_date",))
     return rows
 
@@ -92,9 +95,7 @@ def first_deliveries(batch: DataFrame, batch_id: int, seen_path: str) -> DataFra
 def _purchase_sink(out: str, store: Sink) -> Sink:
     """Hand each batch's first deliveries to ``store``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = first_deliveries(batch, batch_id, os.path.join(out, "seen"))
-        store(rows, batch_id)
-        rows.unpersist()
+        first_deliveries(batch, batch_id, os.path.join(out, "seen"), store).unpersist()
     return sink
 
 

@@ -53,3 +53,22 @@ def test_folded_totals_equal_the_sum_of_all_batches(spark, scratch, monkeypatch)
 def test_checking_keeps_all_rows(spark):
     split = check_purchases(batch(spark, (1, 7, 10, 2), (2, None, 5, 21)).selectExpr("*", "DATE'2026-01-01' AS sale_date"))
     assert (split.clean.count(), split.quarantine.count()) == (1, 1)
+
+
+def test_new_purchases_are_found_once_a_batch(spark, scratch):
+    found = spark.sparkContext.accumulator(0)
+
+    def seen_by_python(frames):
+        for frame in frames:
+            found.add(len(frame))
+            yield frame
+
+    def store(rows, batch_id):
+        rows.write.parquet(os.path.join(scratch, f"rows-{batch_id}"))
+
+    sink = jobs._purchase_sink(scratch, store)
+    sink(batch(spark, (1, 7, 10, 2)), 0)
+    arriving = batch(spark, (1, 7, 10, 2), (4, 7, 1, 3)).mapInPandas(seen_by_python, COLUMNS)
+    sink(arriving, 1)
+    assert spark.read.parquet(os.path.join(scratch, "rows-1")).count() == 1
+    assert found.value == 4  # once for the days, once for the rows
