@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from marmot.operators import ingest
 from marmot.operators.reports import distinct_purchases
 from marmot.session import fresh_path
-from marmot.sources.delimited import read_delimited, write_delimited
+from marmot.sources.delimited import read_delimited, rows_span_lines, write_delimited
 from marmot.sources.tables import PURCHASES, read_table
 
 EXPORT_FILES = 4
@@ -59,7 +59,8 @@ def export_purchases_delimited(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = distinct_purchases(read_table(spark, base_dir, "purchases"))
     write_delimited(rows.select(*[f.name for f in PURCHASES.fields]), out, sep="\t",
                     files=EXPORT_FILES)
-    return read_delimited(spark, out, PURCHASE_FIELDS, sep="\t")
+    # Without line breaks in fields, many tasks can share each file.
+    return read_delimited(spark, out, PURCHASE_FIELDS, sep="\t", multi_line=rows_span_lines(spark, out))
 
 
 INGEST_ACCOUNTS_SQL = """

@@ -10,10 +10,14 @@ back with the same schema gives the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marmot.session import fresh_path
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 NULL_MARKER = "\u0000"
 
@@ -30,13 +34,34 @@ _COMMON = {
 }
 
 
+def _in_shares(df: DataFrame, shares: int) -> DataFrame:
+    """The rows in so many equal partitions, each read from a compact Parquet table instead of a shuffle."""
+    path = fresh_path(df.sparkSession, "delimited-shares")
+    share = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(shares)).cast("int")
+    df.withColumn("_share", share).write.partitionBy("_share").option("compression", "zstd").parquet(path)
+    stored = df.sparkSession.read.schema(T.StructType([*df.schema, T.StructField("_share", T.IntegerType())])).parquet(path)
+    parts = [stored.filter(F.col("_share") == k).coalesce(1) for k in range(shares)]
+    # A union of nothing but single partitions is one partition; the first part, always empty, prevents that.
+    return reduce(DataFrame.union, parts, stored.filter(F.col("_share") < 0)).drop("_share")
+
+
+def rows_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of files from ``write_delimited`` holds a line break.
+
+    There every quote encloses a field or is doubled inside one, so a line with
+    an odd number of them begins or ends inside a field.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path, lineSep="\n").filter(quotes % 2 == 1).isEmpty()
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", files: int | None = None,
                     mode: str = "errorifexists") -> None:
     """Write df as headerless delimited part files, ``files`` of them if given.
 
     An existing folder is an error unless ``mode`` says otherwise.
     """
-    out = df.repartition(files) if files else df
+    out = _in_shares(df, files) if files else df
     (out.write.mode(mode).options(**_COMMON)
      .option("sep", sep).option("emptyValue", '""').csv(path))
 

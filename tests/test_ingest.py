@@ -54,6 +54,25 @@ def test_delimited_round_trip_with_awkward_text(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_export_is_four_even_files_that_many_tasks_read(spark, scratch):
+    spark.range(20000).selectExpr(
+        "id AS tid", "id % 7 AS cid", "CAST(1 AS DECIMAL(12,2)) AS total", "1 AS num_items", "'say \"hi\"' AS description",
+        "TIMESTAMP '2026-01-01 10:00:00' AS ts").write.parquet(os.path.join(scratch, "purchases.parquet"))
+    size, cost = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = {key: spark.conf.get(key) for key in (size, cost)}
+    spark.conf.set(size, "64k")
+    spark.conf.set(cost, "1k")
+    try:
+        back = jobs.export_purchases_delimited(spark, scratch)
+        sizes = [os.path.getsize(f.removeprefix("file://")) for f in back.inputFiles()]
+        assert len(sizes) == 4 and max(sizes) < 1.1 * min(sizes)
+        assert back.rdd.getNumPartitions() > 4
+        assert back.exceptAll(spark.read.parquet(os.path.join(scratch, "purchases.parquet"))).isEmpty() and back.count() == 20000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_read_delimited_drops_malformed_lines(spark, scratch):
     from pyspark.sql import types as T
 
