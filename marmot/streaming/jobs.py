@@ -31,6 +31,8 @@ from marmot.sources.brace import brace_records
 
 BATCH = "batch_id"
 FOLD_EVERY = 16
+#: What the running totals need of a purchase; its texts, most of its bytes, stay unread.
+TOTALS_COLUMNS = ("tid", "cid", "total", "ts")
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -137,7 +139,7 @@ def daily_revenue_stream(purchases: DataFrame, out: str, checkpoint: str,
         add_to_totals(changes, batch_id, os.path.join(out, "days"), ["sale_date", "cid"],
                       ["n", "revenue"])
 
-    return _start(purchases, _purchase_sink(out, store), checkpoint, available_now)
+    return _start(purchases.select(*TOTALS_COLUMNS), _purchase_sink(out, store), checkpoint, available_now)
 
 
 def current_daily_revenue(spark: SparkSession, out: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from marmot.operators.ingest import check_purchases
 from marmot.streaming import jobs
 
@@ -72,3 +74,9 @@ def test_new_purchases_are_found_once_a_batch(spark, scratch):
     sink(arriving, 1)
     assert spark.read.parquet(os.path.join(scratch, "rows-1")).count() == 1
     assert found.value == 4  # once for the days, once for the rows
+
+
+@pytest.mark.parametrize("job", [jobs.daily_revenue_stream])
+def test_totals_never_read_descriptions(spark, scratch, monkeypatch, job):
+    monkeypatch.setattr(jobs, "_start", lambda frame, *rest: frame.columns)
+    assert job(batch(spark, (1, 7, 10, 2)), scratch, scratch) == ["tid", "cid", "total", "ts"]
