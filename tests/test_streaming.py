@@ -76,7 +76,7 @@ def test_new_purchases_are_found_once_a_batch(spark, scratch):
     assert found.value == 4  # once for the days, once for the rows
 
 
-@pytest.mark.parametrize("job", [jobs.daily_revenue_stream])
+@pytest.mark.parametrize("job", [jobs.customer_totals_stream, jobs.daily_revenue_stream])
 def test_totals_never_read_descriptions(spark, scratch, monkeypatch, job):
     monkeypatch.setattr(jobs, "_start", lambda frame, *rest: frame.columns)
     assert job(batch(spark, (1, 7, 10, 2)), scratch, scratch) == ["tid", "cid", "total", "ts"]
